@@ -77,7 +77,7 @@ def weight_of(label) -> Column:
     return F.when(label == 1, F.lit(CLASS_WEIGHTS[1])).otherwise(F.lit(CLASS_WEIGHTS[0]))
 
 
-def numeric_features(df: DataFrame) -> list[Column]:
+def numeric_features() -> list[Column]:
     """The seven numbers of the feature vector, in order, from canonical columns."""
     text = padded_hhmm("time_hhmm")
     return [
