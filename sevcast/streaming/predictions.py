@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,19 +94,13 @@ def start_hourly(messages: DataFrame, keys: list[str], sink: str, checkpoint: st
     return run(writer, checkpoint, trigger)
 
 
-def watermark_of(query) -> str | None:
-    """The event-time watermark a finished query reached (None before any data)."""
-    progress = query.lastProgress or {}
-    if isinstance(progress, str):
-        progress = json.loads(progress)
-    return (progress.get("eventTime") or {}).get("watermark")
-
-
-def closed_and_open(spark: SparkSession, sink: str, open_windows: DataFrame, watermark: str | None) -> DataFrame:
+def closed_and_open(spark: SparkSession, sink: str, finished: DataFrame, keys: list[str]) -> DataFrame:
     """Windows the stream closed, plus the windows still open at the end of the input.
 
-    A window is closed once the watermark passes its end; the open ones are
-    computed from the finished input with the same rules.
+    The stream appends a window once, when the watermark passes its end; a
+    run that stops at the end of the available input leaves the last windows
+    open. Those are taken from ``finished`` (the same aggregate over the
+    finished input) for every window key the stream has not emitted.
     """
     try:
         closed = spark.read.parquet(sink)
@@ -116,12 +108,10 @@ def closed_and_open(spark: SparkSession, sink: str, open_windows: DataFrame, wat
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-        closed = None
-    if closed is None or not watermark:
-        return open_windows
-    cut = F.lit(watermark).cast("timestamp")
-    still_open = open_windows.where(F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") > cut)
-    return closed.select(*open_windows.columns).unionByName(still_open)
+        return finished
+    closed = closed.select(*finished.columns)
+    still_open = finished.join(closed.select("window_start", *keys), ["window_start", *keys], "left_anti")
+    return closed.unionByName(still_open)
 
 
 def alerts(messages: DataFrame, cut: float | None = None) -> DataFrame:
