@@ -70,3 +70,12 @@ def test_hourly_heatmap_stream_equals_batch(spark, sf001):
     assert closed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert final.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(final.select(*cols)).count() == 0
+
+
+def test_live_jobs_match_sql(spark, sf001, odd_dir):
+    from sevcast.plans import streams
+    for d in (sf001, odd_dir):
+        assert_same_as_sql(streams.live_severity_alerts(spark, d), d, streams.LIVE_SEVERITY_ALERTS_SQL)
+        assert_same_as_sql(streams.live_severity_heatmap(spark, d), d, streams.LIVE_SEVERITY_HEATMAP_SQL)
+        assert_same_as_sql(streams.live_incident_trends(spark, d), d, streams.LIVE_INCIDENT_TRENDS_SQL)
+        assert_same_as_sql(streams.archive_predictions(spark, d), d, topics.ARCHIVED_PREDICTIONS_SQL)
