@@ -51,16 +51,28 @@ def score_counts(scored: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") != 1, 1)).alias("neg"))
 
 
-def running_counts(counts: DataFrame, buckets: int = 256) -> DataFrame:
+# Target number of distinct scores per bucket when the bucket count is chosen from the data.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def buckets_for(rows: int, minimum: int = 64, maximum: int = 9_000) -> int:
+    """Bucket count that keeps each bucket near ``ROWS_PER_BUCKET`` distinct scores."""
+    return int(min(maximum, max(minimum, -(-rows // ROWS_PER_BUCKET))))
+
+
+def running_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``tp`` and ``fp``: label counts with score >= this score, per run.
 
     Also adds ``prev_pos``/``prev_neg`` and ``next_pos``/``next_neg``, the
     counts at the neighbouring higher and lower distinct scores (null at the
-    ends), and the run totals ``P`` and ``N``.
+    ends), and the run totals ``P`` and ``N``. Without ``buckets``, the count
+    is chosen from the number of distinct scores (one extra counting pass).
     """
+    if buckets is None:
+        buckets = buckets_for(counts.count())
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(RUN).agg(F.percentile_approx("score", probs, 10000).alias("_bounds"))
+        bounds = counts.groupBy(RUN).agg(F.percentile_approx("score", probs, max(10000, 4 * buckets)).alias("_bounds"))
         # Bucket 0 holds the highest scores: k = number of bounds above the score.
         bucketed = (counts.join(bounds, RUN)
                     .withColumn("_k", F.size(F.filter("_bounds", lambda b: b > F.col("score"))))

@@ -199,13 +199,17 @@ def merge_incident_updates(spark: SparkSession, data_dir: str, table_path: str |
 MERGE_INCIDENT_UPDATES_SQL = _LATEST
 
 
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_versions(_incidents(spark, data_dir))
+def _latest(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Latest version of each record, projected to ``cols`` before the aggregation
+    so the scan reads only those columns."""
+    raw = _incidents(spark, data_dir)
+    keep = ["record_no", "exported_at", *[c for c in cols if c not in ("record_no", "exported_at")]]
+    return latest_versions(raw.select(*keep) if cols else raw)
 
 
 def top_mocodes_by_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most frequent modus operandi codes per crime code over latest versions."""
-    return insights.top_mocodes(_latest(spark, data_dir).select("record_no", "crm_cd", "mocodes"))
+    return insights.top_mocodes(_latest(spark, data_dir, "record_no", "crm_cd", "mocodes"))
 
 
 TOP_MOCODES_BY_CRIME_SQL = f"""
@@ -220,7 +224,7 @@ TOP_MOCODES_BY_CRIME_SQL = f"""
 
 def victim_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate victim-age quartiles per crime code, person victims only."""
-    return insights.victim_age_quartiles(_latest(spark, data_dir).select("record_no", "crm_cd", "vict_age"))
+    return insights.victim_age_quartiles(_latest(spark, data_dir, "record_no", "crm_cd", "vict_age"))
 
 
 VICTIM_AGE_QUANTILES_SQL = f"""
@@ -233,7 +237,7 @@ VICTIM_AGE_QUANTILES_SQL = f"""
 
 def monthly_incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts and Part 1 share per area with month-over-month change."""
-    latest = _latest(spark, data_dir).select("record_no", "area", "date_occ", "part_1_2")
+    latest = _latest(spark, data_dir, "record_no", "area", "date_occ", "part_1_2")
     return insights.monthly_trends(latest)
 
 
@@ -249,7 +253,7 @@ MONTHLY_INCIDENT_TRENDS_SQL = f"""
 
 def reporting_lag_by_crime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from occurrence to report per crime code: mean, share above 30, maximum."""
-    latest = _latest(spark, data_dir).select("record_no", "crm_cd", "date_occ", "date_rptd")
+    latest = _latest(spark, data_dir, "record_no", "crm_cd", "date_occ", "date_rptd")
     return insights.reporting_lag(latest)
 
 
@@ -264,7 +268,7 @@ REPORTING_LAG_BY_CRIME_SQL = f"""
 
 def incident_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by year, area and crime code with subtotals and a grand total."""
-    latest = _latest(spark, data_dir).select("record_no", "area", "crm_cd", "date_occ", "part_1_2")
+    latest = _latest(spark, data_dir, "record_no", "area", "crm_cd", "date_occ", "part_1_2")
     return insights.counts_rollup(latest)
 
 
@@ -277,7 +281,7 @@ INCIDENT_COUNTS_ROLLUP_SQL = f"""
 
 def hourly_occurrence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per area and hour of day, with the hour's share of the area."""
-    latest = _latest(spark, data_dir).select("record_no", "area", "time_occ")
+    latest = _latest(spark, data_dir, "record_no", "area", "time_occ")
     return insights.hourly_profile(latest)
 
 
@@ -290,7 +294,7 @@ HOURLY_OCCURRENCE_PROFILE_SQL = f"""
 
 def top_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five addresses with most incidents per area, after normalising blanks."""
-    latest = _latest(spark, data_dir).select("record_no", "area", "location")
+    latest = _latest(spark, data_dir, "record_no", "area", "location")
     return insights.top_locations(latest)
 
 
