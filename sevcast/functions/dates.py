@@ -55,3 +55,8 @@ def day_ordinal(d) -> Column:
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC (the session zone)."""
     return F.to_date(_col(ts))
+
+
+def timestamp_to_epoch(ts) -> Column:
+    """Epoch seconds of an instant as a double, keeping the fraction."""
+    return F.unix_micros(_col(ts)) / F.lit(1e6)

@@ -55,7 +55,7 @@ def score_counts(scored: DataFrame) -> DataFrame:
 ROWS_PER_BUCKET = 1_000_000
 
 
-def buckets_for(rows: int, minimum: int = 64, maximum: int = 9_000) -> int:
+def buckets_for(rows: int, minimum: int = 1, maximum: int = 9_000) -> int:
     """Bucket count that keeps each bucket near ``ROWS_PER_BUCKET`` distinct scores."""
     return int(min(maximum, max(minimum, -(-rows // ROWS_PER_BUCKET))))
 
@@ -78,7 +78,17 @@ def running_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
                     .withColumn("_k", F.size(F.filter("_bounds", lambda b: b > F.col("score"))))
                     .drop("_bounds"))
     else:
-        bucketed = counts.withColumn("_k", F.lit(0))
+        # Small input (at most ROWS_PER_BUCKET distinct scores when sized from
+        # the data): one ordered window per run, no offsets needed.
+        order = Window.partitionBy(RUN).orderBy(F.col("score").desc())
+        upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(RUN)
+        return counts.select(
+            RUN, "score", "pos", "neg",
+            F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
+            F.lag("pos").over(order).alias("prev_pos"), F.lag("neg").over(order).alias("prev_neg"),
+            F.lead("pos").over(order).alias("next_pos"), F.lead("neg").over(order).alias("next_neg"),
+            F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"))
     in_bucket = Window.partitionBy(RUN, "_k").orderBy(F.col("score").desc())
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select(
