@@ -39,6 +39,17 @@ def parse_object(value="value") -> Column:
     return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
+def with_parsed(df, keep, value="value", name: str = "_doc"):
+    """Add the parsed message as column ``name``, evaluated once per row.
+
+    The parse sits in a one-element ``explode`` (a Generate node): filters on
+    fields of the message cannot be pushed below it, so Catalyst cannot
+    inline the parse into every field check of a ``where`` (measured at more
+    than five times slower). Row count is unchanged: a null parse is kept.
+    """
+    return df.select(*keep, F.explode(F.array(parse_object(value))).alias(name))
+
+
 def field(doc: Column, path: str) -> Column:
     """A field as a VARIANT: SQL null when absent, a variant null for JSON null."""
     return F.variant_get(doc, f"$.{path}", "variant")

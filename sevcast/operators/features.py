@@ -45,15 +45,26 @@ def category_counts(complete: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
 
 
-def one_hot_block(c: Column, categories: list[str]) -> Column:
-    """k - 1 slots: 1.0 at the category's index; the last and unseen categories are all zeros."""
+def category_index(c: Column, categories: list[str]) -> Column:
+    """Index of a category among all but the last; null for the last and for unseen values."""
     if len(categories) <= 1:
-        return F.array().cast("array<double>")
+        return F.lit(None).cast("int")
     pairs = []
     for i, cat in enumerate(categories[:-1]):
         pairs += [F.lit(cat), F.lit(i)]
-    idx = F.try_element_at(F.create_map(*pairs), c)
-    return F.array(*[F.when(idx == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(len(categories) - 1)])
+    return F.try_element_at(F.create_map(*pairs), c)
+
+
+def block_from_index(idx: Column, k: int) -> Column:
+    """k - 1 slots with 1.0 at ``idx`` (all zeros when idx is null)."""
+    if k <= 1:
+        return F.array().cast("array<double>")
+    return F.array(*[F.when(idx == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(k - 1)])
+
+
+def one_hot_block(c: Column, categories: list[str]) -> Column:
+    """k - 1 slots: 1.0 at the category's index; the last and unseen categories are all zeros."""
+    return block_from_index(category_index(c, categories), len(categories))
 
 
 @dataclass
@@ -107,6 +118,32 @@ class FeatureEncoder:
             scaled.append(F.lit(0.5) if lo == hi else (n - F.lit(lo)) / F.lit(hi - lo))
         return F.concat(F.array(*scaled), *self.blocks())
 
+    def encode(self, df: DataFrame, out: str = "features", scaled: bool = True) -> DataFrame:
+        """Add the feature vector as ``out``.
+
+        Category indexes are looked up once per row in their own projection,
+        so the k - 1 slot comparisons of a block reuse one map lookup.
+        """
+        idx = [f"_idx_{c}" for c in CATEGORY_COLUMNS]
+        staged = df.select("*", *[category_index(F.col(c), self.vocabularies.get(c, [])).alias(i)
+                                  for c, i in zip(CATEGORY_COLUMNS, idx)])
+        blocks = [block_from_index(F.col(i), len(self.vocabularies.get(c, [])))
+                  for c, i in zip(CATEGORY_COLUMNS, idx)]
+        if scaled:
+            nums = [F.lit(0.5) if lo == hi else (n - F.lit(lo)) / F.lit(hi - lo)
+                    for n, lo, hi in zip(numeric_features(), self.mins, self.maxs)]
+        else:
+            nums = numeric_features()
+        return staged.withColumn(out, F.concat(F.array(*nums), *blocks)).drop(*idx)
+
+    def encode_blocks(self, df: DataFrame, names=("crime_block", "area_block", "sex_block")) -> DataFrame:
+        idx = [f"_idx_{c}" for c in CATEGORY_COLUMNS]
+        staged = df.select("*", *[category_index(F.col(c), self.vocabularies.get(c, [])).alias(i)
+                                  for c, i in zip(CATEGORY_COLUMNS, idx)])
+        for c, i, name in zip(CATEGORY_COLUMNS, idx, names):
+            staged = staged.withColumn(name, block_from_index(F.col(i), len(self.vocabularies.get(c, []))))
+        return staged.drop(*idx)
+
     def slot_ranges(self) -> list[tuple[int, float, float]]:
         out = [(i, lo, hi) for i, (lo, hi) in enumerate(zip(self.mins, self.maxs))]
         for _ in range(self.width - len(NUMERIC_NAMES)):

@@ -56,15 +56,13 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureEncod
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot blocks (k - 1 slots) of crime type, area and victim sex per complete row."""
     rows, enc = _fitted(spark, data_dir)
-    crime, area, sex = enc.blocks()
-    return rows.select("record_no", "exported_at", crime.alias("crime_block"), area.alias("area_block"),
-                       sex.alias("sex_block"))
+    return enc.encode_blocks(rows).select("record_no", "exported_at", "crime_block", "area_block", "sex_block")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unscaled feature vector (seven numbers and three one-hot blocks) per complete row."""
     rows, enc = _fitted(spark, data_dir)
-    return rows.select("record_no", "exported_at", enc.raw_features().alias("raw_features"))
+    return enc.encode(rows, out="raw_features", scaled=False).select("record_no", "exported_at", "raw_features")
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +80,7 @@ def prepare_features(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     rows = complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id"))
     enc = FeatureEncoder.fit(rows)
     enc.save(spark, f"{out_dir}/encoder")
-    table = rows.select("record_no", enc.scaled_features().alias("features"), F.col("part_code").alias("part_1_2"))
+    table = enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2"))
     table.write.mode("overwrite").parquet(f"{out_dir}/features")
     return spark.read.parquet(f"{out_dir}/features")
 
@@ -120,7 +118,7 @@ def train_model(spark: SparkSession, raw: DataFrame, out_dir: str, params: Train
     train_rows = split.where(F.col("split") == "train")
     enc = FeatureEncoder.fit(train_rows)
     inner = stratified_split(train_rows, seed=params.seed + 1, split_col="inner")
-    encoded = inner.withColumn("features", enc.scaled_features()).withColumn("_key", _row_key(params.seed))
+    encoded = enc.encode(inner).withColumn("_key", _row_key(params.seed))
     result = train_network(spark, encoded.where(F.col("inner") == "train"),
                            encoded.where(F.col("inner") == "test"), enc.width, params)
     model = SeverityModel(enc, inference_state(result.state))
