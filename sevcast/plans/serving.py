@@ -41,7 +41,7 @@ def request_rows(doc: Column, width: int) -> tuple[Column, Column]:
 
 def classes_expr(spark: SparkSession, model: SeverityModel, rows: Column) -> Column:
     """Class per data row (1 when the probability exceeds 0.5), one NumPy pass per Arrow batch."""
-    bc = spark.sparkContext.broadcast(nn.to_bytes(model.network))
+    bc = model.broadcast(spark)
     width = model.width
 
     @F.pandas_udf("array<int>")
@@ -63,10 +63,10 @@ def classes_expr(spark: SparkSession, model: SeverityModel, rows: Column) -> Col
 
 def answer_requests(spark: SparkSession, model: SeverityModel, requests: DataFrame) -> DataFrame:
     """One reply per request: {"crime_severity": [...]} or {"error": message}."""
-    doc = msg.parse_object(F.col("body").cast("binary"))
-    error, rows = request_rows(doc, model.width)
-    staged = requests.select("request_id", error.alias("_error"),
-                             F.when(error.isNull(), rows).alias("_rows"))
+    parsed = msg.with_parsed(requests.select("request_id", F.col("body").cast("binary").alias("value")),
+                             ["request_id"])
+    error, rows = request_rows(F.col("_doc"), model.width)
+    staged = parsed.select("request_id", error.alias("_error"), F.when(error.isNull(), rows).alias("_rows"))
     classes = classes_expr(spark, model, F.col("_rows"))
     ok = F.col("_error").isNull()
     reply = F.when(ok, F.to_json(F.struct(classes.alias("crime_severity")))) \
