@@ -79,3 +79,49 @@ def test_live_jobs_match_sql(spark, sf001, odd_dir):
         assert_same_as_sql(streams.live_severity_heatmap(spark, d), d, streams.LIVE_SEVERITY_HEATMAP_SQL)
         assert_same_as_sql(streams.live_incident_trends(spark, d), d, streams.LIVE_INCIDENT_TRENDS_SQL)
         assert_same_as_sql(streams.archive_predictions(spark, d), d, topics.ARCHIVED_PREDICTIONS_SQL)
+
+
+def test_report_scoring_restart_and_batch_parity(spark, sf001):
+    from sevcast.operators import network as nn
+    from sevcast.operators.features import FeatureEncoder
+    from sevcast.operators.model import SeverityModel
+    from sevcast.operators.reports import validate_reports
+    from sevcast.streaming import report_scoring as scoring
+    enc = FeatureEncoder({"crime_type": ["a", "b"], "area_name": ["x", "y"], "victim_sex": ["M", "F"]},
+                         [0.0] * 7, [2e9, 2e9, 100.0, 2400.0, 24.0, 90.0, 180.0])
+    state = nn.init_state(enc.width, hidden=(4, 4, 2), seed=1)
+    model = SeverityModel(enc, {k: v for k, v in state.items() if ":" not in k and k != "t"})
+    _, folder = _split_topic(spark, sf001, "report_messages", 3)
+    out = tempfile.mkdtemp(prefix="sevcast-scoring-")
+    for _ in range(2):  # the second run restarts from the checkpoint and must add nothing
+        scoring.start_report_scoring(spark, read_topic(spark, folder, max_files_per_trigger=1), model,
+                                     out, f"{out}/ckpt", trigger=None)
+    predictions = spark.read.parquet(f"{out}/predictions")
+    dead = spark.read.parquet(f"{out}/dead_letters")
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    validated = validate_reports(read_table(spark, sf001, "report_messages"))
+    accepted = validated.where("accepted").select("partition", "offset")
+    rejected = validated.where("not accepted").select("partition", "offset")
+    assert predictions.count() == predictions.select("partition", "offset").distinct().count()
+    assert predictions.select("partition", "offset").exceptAll(accepted).count() == 0
+    assert accepted.exceptAll(predictions.select("partition", "offset")).count() == 0
+    assert dead.select("partition", "offset").exceptAll(rejected).count() == 0
+    assert rejected.exceptAll(dead.select("partition", "offset")).count() == 0
+    assert outcomes.count() == 3 and outcomes.agg(F.sum("received")).first()[0] == 4000
+    assert predictions.where("severity < 0 or severity > 1").count() == 0
+    published = spark.read.parquet(f"{out}/published")
+    assert published.count() == predictions.count()
+
+
+def test_landing_restart_adds_no_duplicates(spark, sf001):
+    from sevcast.functions import messages as msg
+    _, folder = _split_topic(spark, sf001, "report_messages", 2)
+    out = tempfile.mkdtemp(prefix="sevcast-land-")
+    for _ in range(2):
+        landed = read_topic(spark, folder, max_files_per_trigger=1).select(
+            "partition", "offset", msg.value_text("value").alias("value_text"),
+            F.col("timestamp").alias("broker_time"), F.to_date("timestamp").alias("ingest_date"))
+        run(landed.writeStream.format("parquet").option("path", f"{out}/table").partitionBy("ingest_date"),
+            f"{out}/ckpt", trigger=None)
+    table = spark.read.parquet(f"{out}/table")
+    assert table.count() == 4000 == table.select("partition", "offset").distinct().count()
