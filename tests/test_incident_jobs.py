@@ -31,3 +31,27 @@ EXACT = [
 def test_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_upsert_laws(spark, odd_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from sevcast.operators.incidents import latest_versions, upsert_latest
+    from sevcast.sources.tables import read_table
+    raw = read_table(spark, odd_dir, "incident_records")
+    cut = raw.agg(F.expr("percentile_approx(unix_micros(exported_at), 0.5)")).first()[0]
+    older = raw.where(F.unix_micros("exported_at") <= cut)
+    newer = raw.where(F.unix_micros("exported_at") > cut)
+    expected = latest_versions(raw)
+    a = tempfile.mkdtemp(prefix="sevcast-upsert-") + "/t"
+    upsert_latest(spark, older, a)
+    upsert_latest(spark, newer, a)
+    b = tempfile.mkdtemp(prefix="sevcast-upsert-") + "/t"
+    upsert_latest(spark, newer, b)
+    upsert_latest(spark, older, b)          # an older extract never replaces a newer version
+    upsert_latest(spark, older, b)          # merging the same extract again changes nothing
+    for path in (a, b):
+        got = spark.read.parquet(path)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
