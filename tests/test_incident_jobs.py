@@ -55,3 +55,21 @@ def test_upsert_laws(spark, odd_dir):
     for path in (a, b):
         got = spark.read.parquet(path)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_age_quartiles_match_exact_ranks(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_as_sql(jobs.victim_age_quantiles(spark, data_dir), data_dir, jobs.VICTIM_AGE_QUANTILES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_distinct_addresses_within_five_percent(spark, request, folder):
+    from tests.conftest import duckdb_rows
+    data_dir = request.getfixturevalue(folder)
+    _, exact = duckdb_rows(data_dir, jobs.DISTINCT_LOCATIONS_BY_AREA_SQL)
+    got = {(r.area, r.year): (r.rows, r.distinct_addresses) for r in jobs.distinct_locations_by_area(spark, data_dir).collect()}
+    assert len(got) == len(exact)
+    for area, year, rows, distinct in exact:
+        assert got[(area, year)][0] == rows
+        assert abs(got[(area, year)][1] - distinct) <= 0.05 * distinct
