@@ -323,3 +323,28 @@ MODEL_LEADERBOARD_SQL = f"""
   SELECT run_id, rows, roc_auc,
          CAST(row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, run_id) AS INTEGER) AS position,
          registrations, in_production FROM b"""
+
+
+def scored_risk_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring run and area: scored incidents, mean risk and High-risk count.
+
+    Scores (one per run and record) are joined to the latest version of each
+    incident for its area; both sides are keyed by record_no, so the join is a
+    shuffle on that key and never broadcasts a growing table.
+    """
+    from sevcast.operators.incidents import latest_versions
+    from sevcast.operators.scoring import LEVEL_CUTS
+    scored = _scored(spark, data_dir).select("run_id", "record_no", (1.0 - F.col("score")).alias("risk"))
+    areas = latest_versions(read_table(spark, data_dir, "incident_records").select("record_no", "exported_at", "area"))
+    return (scored.join(areas.select("record_no", "area"), "record_no")
+            .groupBy("run_id", "area")
+            .agg(F.count("*").alias("incidents"), F.avg("risk").alias("mean_risk"),
+                 F.count(F.when(F.col("risk") >= F.lit(LEVEL_CUTS[1]), 1)).alias("high")))
+
+
+SCORED_RISK_BY_AREA_SQL = f"""
+  WITH a AS (SELECT record_no, area FROM incident_records
+             QUALIFY row_number() OVER (PARTITION BY record_no ORDER BY exported_at DESC) = 1)
+  SELECT s.run_id, a.area, count(*) AS incidents, avg(1 - s.score) AS mean_risk,
+         count(*) FILTER (WHERE 1 - s.score >= 2/3) AS high
+  FROM ({_SCORED}) s JOIN a USING (record_no) GROUP BY ALL"""

@@ -24,6 +24,7 @@ EXACT = [
     ("evaluate_scored_runs", jobs.evaluate_scored_runs, jobs.EVALUATE_SCORED_RUNS_SQL),
     ("current_production_models", jobs.current_production_models, jobs.CURRENT_PRODUCTION_MODELS_SQL),
     ("model_leaderboard", jobs.model_leaderboard, jobs.MODEL_LEADERBOARD_SQL),
+    ("scored_risk_by_area", jobs.scored_risk_by_area, jobs.SCORED_RISK_BY_AREA_SQL),
 ]
 
 
