@@ -5,9 +5,9 @@
   of the dates it touches, so re-deliveries and replayed batches add nothing.
 * Hourly heatmap and trends are event-time windows with a watermark: late
   messages (event time more than ``late_after`` before their own broker
-  time) are dropped, re-deliveries are removed within the watermark, state
-  is evicted when the watermark passes, and each window is appended once,
-  when it closes.
+  time) are dropped, re-deliveries count once inside each window's state,
+  state is evicted when the watermark passes, and each window is appended
+  once, when it closes.
 * Alerts are stateless: each message is decided on its own and written to
   its own exactly-once file sink.
 """
@@ -64,17 +64,27 @@ def on_time(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
 
 
 def hourly(messages: DataFrame, keys: list[str], late_after: str = LATE_AFTER) -> DataFrame:
-    """Windowed aggregate over a prediction stream (state bounded by the watermark)."""
-    rows = (on_time(messages, late_after).withWatermark("event_time", late_after)
-            .dropDuplicatesWithinWatermark(["message_id"]))
+    """Windowed aggregate over a prediction stream (state bounded by the watermark).
+
+    Re-deliveries are byte-identical, so they fall into the same window and
+    key with the same risk. Each group keeps the set of its distinct payloads
+    (id and risk): the set merges map-side before the shuffle, so a payload
+    re-sent many times never piles up in one task, and one stateful
+    aggregation does both the dedupe and the counts.
+    """
+    rows = on_time(messages, late_after).withWatermark("event_time", late_after)
     if "cell_lat" in keys:
         rows = pred.cells(rows)
-    aggs = [F.count("*").alias("reports"), F.avg("risk").alias("mean_risk")]
+    grouped = rows.groupBy(F.window("event_time", WINDOW), *keys).agg(
+        F.collect_set(F.struct("message_id", "risk")).alias("_p"))
+    risks = F.transform("_p", lambda p: p["risk"])
+    reports = F.size("_p").cast("long")
+    cols = [F.col("window.start").alias("window_start"), *keys, reports.alias("reports"),
+            (F.aggregate(risks, F.lit(0.0), lambda acc, r: acc + r) / reports).alias("mean_risk")]
     if "cell_lat" in keys:
-        aggs.append(F.count(F.when(pred.high(), 1)).alias("high"))
-    out = rows.groupBy(F.window("event_time", WINDOW), *keys).agg(*aggs)
-    return out.select(F.col("window.start").alias("window_start"), *keys, *[a for a in out.columns
-                                                                           if a not in ("window", *keys)])
+        high = F.lit(pred.LEVEL_CUTS[1])
+        cols.append(F.size(F.filter(risks, lambda r: r >= high)).cast("long").alias("high"))
+    return grouped.select(*cols)
 
 
 def hourly_batch(messages: DataFrame, keys: list[str], late_after: str = LATE_AFTER) -> DataFrame:
