@@ -107,15 +107,21 @@ VALIDATE_VALUE_RANGES_SQL = """
 
 
 def quarantine_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write clean rows and quarantined rows (raw columns plus reasons) to two tables.
+    """Write clean rows and quarantined rows (raw columns plus reasons) in one pass.
 
-    The reasons are computed once; the tagged rows are checkpointed so both
-    writes read the same materialised result instead of re-scanning.
+    One write partitioned by ``outcome`` gives two tables, ``outcome=clean``
+    and ``outcome=quarantine``, from a single scan of the export. Returns the
+    quarantine table.
     """
-    tagged = raw.withColumn("reasons", quarantine_reasons()).checkpoint(eager=True)
-    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    tagged = raw.withColumn("reasons", quarantine_reasons()).withColumn(
+        "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return spark.read.parquet(f"{out_dir}/outcome=quarantine")
+
+
+def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean rows written by ``quarantine_split`` (raw columns only)."""
+    return spark.read.parquet(f"{out_dir}/outcome=clean").drop("reasons")
 
 
 def quarantine_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

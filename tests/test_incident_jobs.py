@@ -73,3 +73,16 @@ def test_distinct_addresses_within_five_percent(spark, request, folder):
     for area, year, rows, distinct in exact:
         assert got[(area, year)][0] == rows
         assert abs(got[(area, year)][1] - distinct) <= 0.05 * distinct
+
+
+def test_quarantine_tables_partition_the_export(spark, odd_dir):
+    import tempfile
+
+    from sevcast.sources.tables import read_table
+    raw = read_table(spark, odd_dir, "incident_records")
+    out = tempfile.mkdtemp(prefix="sevcast-quarantine-") + "/q"
+    quarantined = jobs.quarantine_split(spark, raw, out)
+    clean = jobs.clean_table(spark, out)
+    assert quarantined.count() + clean.count() == raw.count()
+    assert quarantined.where("size(reasons) = 0").count() == 0
+    assert clean.select(*raw.columns).exceptAll(raw).count() == 0
