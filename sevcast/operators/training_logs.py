@@ -17,10 +17,9 @@ HISTORY_KEYS = ("loss", "accuracy", "precision", "recall", "auc",
 
 
 def pivot_history(log: DataFrame, keys=HISTORY_KEYS) -> DataFrame:
-    """One row per run and step with one column per metric (null when not logged)."""
-    rows = log.where(F.col("key").isin(*keys))
+    """One row per run and step that has any row, one column per metric (null when not logged)."""
     aggs = [F.max(F.when(F.col("key") == k, F.struct("timestamp", "value")))["value"].alias(k) for k in keys]
-    return rows.groupBy("run_id", "step").agg(*aggs)
+    return log.groupBy("run_id", "step").agg(*aggs)
 
 
 def _usable(c: str):

@@ -153,19 +153,22 @@ QUARANTINE_INCIDENTS_SQL = f"SELECT * FROM ({_REASONS}) WHERE len(reasons) > 0"
 
 def incident_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per data-quality reason, plus 'total' and 'clean', in one aggregation."""
-    raw = _incidents(spark, data_dir)
-    reasons = quarantine_reasons()
-    tags = F.concat(reasons, F.array(F.lit("total")),
-                    F.when(F.size(reasons) == 0, F.array(F.lit("clean"))).otherwise(F.array().cast("array<string>")))
-    return (raw.select(F.explode(tags).alias("reason"))
-            .groupBy("reason").agg(F.count("*").alias("rows")))
+    raw = _incidents(spark, data_dir).select(quarantine_reasons().alias("reasons"))
+    # Every row adds 1 to each of its reasons and to 'total', and 1 or 0 to
+    # 'clean', so 'total' and 'clean' always have a row.
+    tags = F.concat(
+        F.transform("reasons", lambda r: F.struct(r.alias("reason"), F.lit(1).alias("n"))),
+        F.array(F.struct(F.lit("total").alias("reason"), F.lit(1).alias("n")),
+                F.struct(F.lit("clean").alias("reason"), (F.size("reasons") == 0).cast("int").alias("n"))))
+    return (raw.select(F.explode(tags).alias("t"))
+            .groupBy(F.col("t.reason").alias("reason")).agg(F.sum("t.n").cast("long").alias("rows")))
 
 
 INCIDENT_QUALITY_REPORT_SQL = f"""
   WITH r AS ({_REASONS})
   SELECT reason, count(*) AS rows FROM (SELECT unnest(reasons) AS reason FROM r) GROUP BY reason
   UNION ALL SELECT 'total', count(*) FROM r
-  UNION ALL SELECT 'clean', count(*) FROM r WHERE len(reasons) = 0 HAVING count(*) > 0"""
+  UNION ALL SELECT 'clean', count(*) FILTER (WHERE len(reasons) = 0) FROM r"""
 
 
 def form_date_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:

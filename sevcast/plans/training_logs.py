@@ -15,8 +15,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _RESOLVED = """
   SELECT run_id, key, step, arg_max(value, (timestamp, CASE WHEN isnan(value) THEN 1 ELSE 0 END, value)) AS value
-  FROM (SELECT DISTINCT * FROM metric_log) WHERE key IN ('loss', 'accuracy', 'precision', 'recall', 'auc',
-    'val_loss', 'val_accuracy', 'val_precision', 'val_recall', 'val_auc')
+  FROM (SELECT DISTINCT * FROM metric_log)
   GROUP BY ALL"""
 
 TRAINING_HISTORY_SQL = f"""
