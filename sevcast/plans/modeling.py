@@ -188,3 +188,62 @@ def score_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete historical incident with the saved severity model."""
     model = load_model(spark, data_dir)
     return score_incidents(spark, model, read_table(spark, data_dir, "incident_records"))
+
+
+# Feature jobs in DuckDB: complete rows (k), vocabularies with indexes (v), block sizes (z).
+_FEATURE_BASE = """
+  WITH k AS (SELECT *,
+      epoch(timezone('UTC', coalesce(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p'), try_strptime(date_rptd, '%Y-%m-%d'))))::DOUBLE AS x0,
+      epoch(timezone('UTC', coalesce(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p'), try_strptime(date_occ, '%Y-%m-%d'))))::DOUBLE AS x1,
+      vict_age::DOUBLE AS x2,
+      TRY_CAST(substr(lpad(CAST(time_occ AS VARCHAR), 4, '0'), 1, 4) AS DOUBLE) AS x3,
+      TRY_CAST(substr(lpad(CAST(time_occ AS VARCHAR), 4, '0'), 1, 2) AS DOUBLE) AS x4,
+      lat AS x5, lon AS x6
+    FROM incident_records
+    WHERE coalesce(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p'), try_strptime(date_rptd, '%Y-%m-%d')) IS NOT NULL
+      AND coalesce(try_strptime(date_occ, '%m/%d/%Y %I:%M:%S %p'), try_strptime(date_occ, '%Y-%m-%d')) IS NOT NULL
+      AND time_occ IS NOT NULL AND vict_age IS NOT NULL AND crm_cd_desc IS NOT NULL AND area_name IS NOT NULL
+      AND vict_sex IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND part_1_2 IS NOT NULL
+      AND NOT isnan(lat) AND NOT isnan(lon)),
+  c AS (SELECT 'crm_cd_desc' AS column_name, crm_cd_desc AS category, count(*) AS rows FROM k GROUP BY 2
+        UNION ALL SELECT 'area_name', area_name, count(*) FROM k GROUP BY 2
+        UNION ALL SELECT 'vict_sex', vict_sex, count(*) FROM k GROUP BY 2),
+  v AS (SELECT column_name, category,
+               row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, category) - 1 AS idx FROM c),
+  z AS (SELECT max(idx) FILTER (WHERE column_name = 'crm_cd_desc') AS zc,
+               max(idx) FILTER (WHERE column_name = 'area_name') AS za,
+               max(idx) FILTER (WHERE column_name = 'vict_sex') AS zs FROM v),
+  b AS (SELECT k.*,
+          list_transform(range(z.zc), lambda j: CASE WHEN j = vc.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS crime_block,
+          list_transform(range(z.za), lambda j: CASE WHEN j = va.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS area_block,
+          list_transform(range(z.zs), lambda j: CASE WHEN j = vs.idx THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END) AS sex_block
+        FROM k CROSS JOIN z
+        JOIN v vc ON vc.column_name = 'crm_cd_desc' AND vc.category = k.crm_cd_desc
+        JOIN v va ON va.column_name = 'area_name' AND va.category = k.area_name
+        JOIN v vs ON vs.column_name = 'vict_sex' AND vs.category = k.vict_sex),
+  m AS (SELECT min(x0) AS l0, max(x0) AS h0, min(x1) AS l1, max(x1) AS h1, min(x2) AS l2, max(x2) AS h2,
+               min(x3) AS l3, max(x3) AS h3, min(x4) AS l4, max(x4) AS h4, min(x5) AS l5, max(x5) AS h5,
+               min(x6) AS l6, max(x6) AS h6 FROM k)"""
+
+ONE_HOT_ENCODE_SQL = _FEATURE_BASE + """
+  SELECT record_no, exported_at, crime_block, area_block, sex_block FROM b"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURE_BASE + """
+  SELECT record_no, exported_at, list_concat([x0, x1, x2, x3, x4, x5, x6], crime_block, area_block, sex_block) AS raw_features
+  FROM b"""
+
+MINMAX_SCALE_SQL = _FEATURE_BASE + """
+  SELECT CAST(slot AS INTEGER) AS slot, lo AS min_value, hi AS max_value, lo = hi AS constant FROM (
+    SELECT unnest([0, 1, 2, 3, 4, 5, 6]) AS slot, unnest([l0, l1, l2, l3, l4, l5, l6]) AS lo,
+           unnest([h0, h1, h2, h3, h4, h5, h6]) AS hi FROM m
+    UNION ALL
+    SELECT 7 + r.range, 0.0::DOUBLE, 1.0::DOUBLE FROM z, range(z.zc + z.za + z.zs) r)"""
+
+PREPARE_INCIDENT_FEATURES_SQL = _FEATURE_BASE + """
+  SELECT record_no, list_concat([
+      CASE WHEN l0 = h0 THEN 0.5 ELSE (x0 - l0) / (h0 - l0) END, CASE WHEN l1 = h1 THEN 0.5 ELSE (x1 - l1) / (h1 - l1) END,
+      CASE WHEN l2 = h2 THEN 0.5 ELSE (x2 - l2) / (h2 - l2) END, CASE WHEN l3 = h3 THEN 0.5 ELSE (x3 - l3) / (h3 - l3) END,
+      CASE WHEN l4 = h4 THEN 0.5 ELSE (x4 - l4) / (h4 - l4) END, CASE WHEN l5 = h5 THEN 0.5 ELSE (x5 - l5) / (h5 - l5) END,
+      CASE WHEN l6 = h6 THEN 0.5 ELSE (x6 - l6) / (h6 - l6) END], crime_block, area_block, sex_block) AS features,
+    part_1_2
+  FROM b CROSS JOIN m"""

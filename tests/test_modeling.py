@@ -165,3 +165,18 @@ def test_classifier_quality_law(spark, sf0001):
     assert best.val_loss == min(h.val_loss for h in history)
     scores = modeling.score_incident_table(spark, sf0001)
     assert scores.where("score < 0 or score > 1 or score is null").count() == 0
+
+
+FEATURE_JOBS = [
+    ("one_hot_encode", modeling.one_hot_encode, modeling.ONE_HOT_ENCODE_SQL),
+    ("assemble_features", modeling.assemble_features, modeling.ASSEMBLE_FEATURES_SQL),
+    ("minmax_scale", modeling.minmax_scale, modeling.MINMAX_SCALE_SQL),
+    ("prepare_incident_features", modeling.prepare_incident_features, modeling.PREPARE_INCIDENT_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FEATURE_JOBS, ids=[f[0] for f in FEATURE_JOBS])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_feature_jobs_match_sql(spark, request, folder, name, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_as_sql(job(spark, data_dir), data_dir, sql)
