@@ -77,11 +77,16 @@ def prepare_features(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     The feature table is replaced on every run; the encoder is saved beside
     it so later scoring applies the same vocabularies and ranges.
     """
-    rows = complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id"))
-    enc = FeatureEncoder.fit(rows)
-    enc.save(spark, f"{out_dir}/encoder")
-    table = enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2"))
-    table.write.mode("overwrite").parquet(f"{out_dir}/features")
+    # The cleaned rows feed two fitting passes and the encoding pass; keep them
+    # for the duration of the job instead of parsing the export three times.
+    rows = complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id")).persist()
+    try:
+        enc = FeatureEncoder.fit(rows)
+        enc.save(spark, f"{out_dir}/encoder")
+        table = enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2"))
+        table.write.mode("overwrite").parquet(f"{out_dir}/features")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{out_dir}/features")
 
 
