@@ -139,23 +139,42 @@ def latest_versions(raw: DataFrame, key: str = "record_no", order: str = "export
     return latest.select(key, *[F.col("_v")[c].alias(c) for c in others]).select(*raw.columns)
 
 
+# Curated tables are partitioned by the leading digits of the report number
+# (its year): merges rewrite only the partitions an extract touches.
+RECORD_PREFIX_DIVISOR = 10 ** 11
+
+
+def record_prefix(key: str = "record_no") -> Column:
+    return F.floor(F.col(key) / F.lit(RECORD_PREFIX_DIVISOR)).cast("long")
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
                   key: str = "record_no", order: str = "exported_at") -> DataFrame:
     """Merge an extract into the curated latest-version table at ``table_path``.
 
     A newer version replaces an older one and an older or equal one never
     replaces a newer one, so merges are idempotent and order-independent.
-    The merged result is checkpointed before the table is overwritten, so
-    the write never reads the files it replaces.
+    The table is partitioned by ``record_prefix``; only the partitions the
+    extract touches are read, merged and overwritten (dynamic partition
+    overwrite). The merged rows are checkpointed first, so the write never
+    reads the files it replaces.
     """
     from pyspark.errors import AnalysisException
 
+    staged = updates.withColumn("record_prefix", record_prefix(key))
+    touched = [r[0] for r in staged.select("record_prefix").distinct().collect()]
     try:
-        current = spark.read.schema(updates.schema).parquet(table_path)
+        current = spark.read.parquet(table_path).where(F.col("record_prefix").isin(touched))
         current.limit(0).collect()
-        merged_input = current.unionByName(updates)
+        merged_input = current.select(*staged.columns).unionByName(staged)
     except AnalysisException:
-        merged_input = updates
+        merged_input = staged
     merged = latest_versions(merged_input, key, order).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(updates.schema).parquet(table_path)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("record_prefix").parquet(table_path))
+    return read_curated(spark, table_path).select(*updates.columns)
+
+
+def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The curated latest-version table without its partition column."""
+    return spark.read.parquet(table_path).drop("record_prefix")

@@ -38,7 +38,7 @@ def test_upsert_laws(spark, odd_dir):
 
     from pyspark.sql import functions as F
 
-    from sevcast.operators.incidents import latest_versions, upsert_latest
+    from sevcast.operators.incidents import latest_versions, read_curated, upsert_latest
     from sevcast.sources.tables import read_table
     raw = read_table(spark, odd_dir, "incident_records")
     cut = raw.agg(F.expr("percentile_approx(unix_micros(exported_at), 0.5)")).first()[0]
@@ -53,7 +53,7 @@ def test_upsert_laws(spark, odd_dir):
     upsert_latest(spark, older, b)          # an older extract never replaces a newer version
     upsert_latest(spark, older, b)          # merging the same extract again changes nothing
     for path in (a, b):
-        got = spark.read.parquet(path)
+        got = read_curated(spark, path).select(*raw.columns)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -86,3 +86,22 @@ def test_quarantine_tables_partition_the_export(spark, odd_dir):
     assert quarantined.count() + clean.count() == raw.count()
     assert quarantined.where("size(reasons) = 0").count() == 0
     assert clean.select(*raw.columns).exceptAll(raw).count() == 0
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, odd_dir):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from sevcast.operators.incidents import record_prefix, upsert_latest
+    from sevcast.sources.tables import read_table
+    raw = read_table(spark, odd_dir, "incident_records")
+    path = tempfile.mkdtemp(prefix="sevcast-upsert-") + "/t"
+    upsert_latest(spark, raw, path)
+    prefixes = sorted(r[0] for r in raw.select(record_prefix()).distinct().collect())
+    assert len(prefixes) > 1
+    first, other = prefixes[0], prefixes[-1]
+    before = sorted(os.listdir(f"{path}/record_prefix={other}"))
+    upsert_latest(spark, raw.where(record_prefix() == F.lit(first)), path)
+    assert sorted(os.listdir(f"{path}/record_prefix={other}")) == before
