@@ -180,3 +180,25 @@ FEATURE_JOBS = [
 def test_feature_jobs_match_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_as_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_scaled_training_features_lie_in_unit_range(spark, odd_dir):
+    table = modeling.prepare_incident_features(spark, odd_dir)
+    outside = table.where(F.exists("features", lambda x: (x < 0) | (x > 1) | F.isnan(x)))
+    assert outside.count() == 0
+
+
+def test_saved_model_round_trip(spark, sf0001, tmp_path):
+    from sevcast.operators.mlp_training import inference_state
+    from sevcast.operators.model import SeverityModel
+    rows = modeling.complete_rows(spark, sf0001)
+    enc = FeatureEncoder.fit(rows)
+    state = inference_state(nn.init_state(enc.width, hidden=(8, 4, 2), seed=7))
+    model = SeverityModel(enc, state)
+    path = str(tmp_path / "model")
+    model.save(spark, path)
+    loaded = SeverityModel.load(spark, path)
+    assert loaded.encoder == enc and loaded.width == model.width
+    a = {(r.record_no, str(r.exported_at)): r.score for r in model.score(spark, rows).collect()}
+    b = {(r.record_no, str(r.exported_at)): r.score for r in loaded.score(spark, rows).collect()}
+    assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
