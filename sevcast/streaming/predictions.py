@@ -1,8 +1,9 @@
 """Streams over the prediction topic: archive, hourly heatmap and trends, alerts.
 
 * The archive appends each distinct payload once: every micro-batch is
-  anti-joined on (event_date, payload hash) against the archive partitions
-  of the dates it touches, so re-deliveries and replayed batches add nothing.
+  anti-joined on the payload hash against the archive partitions (event
+  date, then hour) it touches, so re-deliveries and replayed batches add
+  nothing and the lookup stays within the hours a batch covers.
 * Hourly heatmap and trends are event-time windows with a watermark: late
   messages (event time more than ``late_after`` before their own broker
   time) are dropped, re-deliveries count once inside each window's state,
@@ -29,26 +30,37 @@ def with_message_id(df: DataFrame) -> DataFrame:
 
 
 def archive_batch(spark: SparkSession, archive: str, batch: DataFrame, batch_id: int) -> None:
-    rows = pred.parse_predictions(with_message_id(batch), keep=("message_id",)).dropDuplicates(["message_id"])
+    """Append the batch's distinct valid payloads that the archive does not hold yet.
+
+    Copies share their event time, so a payload can only already sit in the
+    (event_date, event_hour) partition of its own event time; the lookup reads
+    the payload ids of just the partitions this batch touches.
+    """
+    rows = (pred.parse_predictions(with_message_id(batch), keep=("message_id",))
+            .dropDuplicates(["message_id"]).withColumn("event_hour", F.hour("event_time")))
     rows = rows.persist()
     try:
-        dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-        if not dates:
+        touched = rows.select("event_date", "event_hour").distinct().collect()
+        if not touched:
             return
+        days = sorted({r[0] for r in touched})
+        hours = sorted({r[1] for r in touched})
         try:
-            existing = spark.read.parquet(archive).where(F.col("event_date").isin(dates)).select("event_date", "message_id")
+            # Days x hours covers every touched partition (a live batch spans one or two of each).
+            wanted = F.col("event_date").isin(days) & F.col("event_hour").isin(hours)
+            existing = spark.read.parquet(archive).where(wanted).select("event_date", "event_hour", "message_id")
             existing.limit(1).collect()
-            rows = rows.join(existing, ["event_date", "message_id"], "left_anti")
+            rows = rows.join(existing, ["event_date", "event_hour", "message_id"], "left_anti")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        rows.write.mode("append").partitionBy("event_date").parquet(archive)
+        rows.write.mode("append").partitionBy("event_date", "event_hour").parquet(archive)
     finally:
         rows.unpersist()
 
 
 def start_archive(spark: SparkSession, messages: DataFrame, archive: str, checkpoint: str, trigger=None):
-    """Append distinct valid predictions to a table partitioned by event_date."""
+    """Append distinct valid predictions to a table partitioned by event_date (then event hour)."""
     writer = messages.writeStream.foreachBatch(lambda df, bid: archive_batch(spark, archive, df, bid))
     return run(writer, checkpoint, trigger)
 
