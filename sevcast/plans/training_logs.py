@@ -56,3 +56,29 @@ BEST_CHECKPOINT_EPOCH_SQL = f"""
   SELECT run_id, arg_min(step, (val_loss, step)) FILTER (WHERE val_loss IS NOT NULL AND NOT isnan(val_loss)) AS best_step,
          min(val_loss) FILTER (WHERE val_loss IS NOT NULL AND NOT isnan(val_loss)) AS best_val_loss
   FROM ({TRAINING_HISTORY_SQL}) GROUP BY run_id"""
+
+
+def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged training run: where stopping ends it, which step a save-best checkpoint keeps,
+    and how the run is registered (versions, and whether one serves in production)."""
+    from pyspark.sql import functions as F
+
+    history = training_history(spark, data_dir)
+    stops = logs.early_stopping(history)
+    best = logs.best_checkpoint(history)
+    registry = read_table(spark, data_dir, "model_versions").groupBy("run_id").agg(
+        F.count("*").alias("registrations"),
+        F.max((F.lower(F.trim("stage")) == "production").cast("int")).alias("_prod"))
+    return (stops.join(best, "run_id").join(registry, "run_id", "left")
+            .select("run_id", "last_step", "stop_step", "best_auc_step", "best_val_auc", "best_step",
+                    "best_val_loss", F.coalesce("registrations", F.lit(0)).cast("long").alias("registrations"),
+                    (F.coalesce("_prod", F.lit(0)) == 1).alias("in_production")))
+
+
+RUN_OVERVIEW_SQL = f"""
+  WITH s AS ({EARLY_STOPPING_EPOCH_SQL}), b AS ({BEST_CHECKPOINT_EPOCH_SQL}),
+  r AS (SELECT run_id, count(*) AS registrations, bool_or(lower(trim(stage)) = 'production') AS prod
+        FROM model_versions GROUP BY run_id)
+  SELECT s.run_id, last_step, stop_step, best_auc_step, best_val_auc, best_step, best_val_loss,
+         coalesce(r.registrations, 0) AS registrations, coalesce(r.prod, false) AS in_production
+  FROM s JOIN b USING (run_id) LEFT JOIN r USING (run_id)"""

@@ -10,6 +10,7 @@ EXACT = [
     ("training_history", jobs.training_history, jobs.TRAINING_HISTORY_SQL),
     ("early_stopping_epoch", jobs.early_stopping_epoch, jobs.EARLY_STOPPING_EPOCH_SQL),
     ("best_checkpoint_epoch", jobs.best_checkpoint_epoch, jobs.BEST_CHECKPOINT_EPOCH_SQL),
+    ("run_overview", jobs.run_overview, jobs.RUN_OVERVIEW_SQL),
 ]
 
 
