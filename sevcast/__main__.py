@@ -41,7 +41,7 @@ def main(argv=None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir")
-    run.add_argument("--output", help="write the result as Parquet here")
+    run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
@@ -55,7 +55,7 @@ def main(argv=None) -> None:
     spark = build_session(f"sevcast-{args.job}", master=args.master)
     result = available[args.job](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -161,7 +161,7 @@ class FeatureEncoder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1) \
-            .write.mode("overwrite").parquet(path)
+            .write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":

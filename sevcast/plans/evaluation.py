@@ -250,7 +250,7 @@ def evaluate_runs(scored: DataFrame, out_dir: str | None = None) -> DataFrame:
                             ("classification_report", ev.classification_report(cells)),
                             ("roc_curve", ev.roc_curve(running)),
                             ("precision_recall_curve", ev.precision_recall_curve(running))):
-            table.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/{name}")
+            table.write.mode("errorifexists").partitionBy("run_id").parquet(f"{out_dir}/{name}")
     summary = cells.select("run_id", "rows", (F.col("fn") + F.col("tp")).alias("positives"),
                            ((F.col("tn") + F.col("tp")) / F.col("rows")).alias("accuracy"),
                            (F.col("loss_sum") / F.col("rows")).alias("log_loss"))

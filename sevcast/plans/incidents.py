@@ -115,7 +115,7 @@ def quarantine_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     """
     tagged = raw.withColumn("reasons", quarantine_reasons()).withColumn(
         "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
     return spark.read.parquet(f"{out_dir}/outcome=quarantine")
 
 

@@ -74,8 +74,10 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_features(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Clean, fit and encode the export; write the feature table and the fitted encoder.
 
-    The feature table is replaced on every run; the encoder is saved beside
-    it so later scoring applies the same vocabularies and ranges.
+    ``out_dir`` must not exist yet: every run writes a new folder (the newest
+    one replaces earlier ones for its readers) and nothing is deleted. The
+    encoder is saved beside the table so later scoring applies the same
+    vocabularies and ranges.
     """
     # The cleaned rows feed two fitting passes and the encoding pass; keep them
     # for the duration of the job instead of parsing the export three times.
@@ -84,7 +86,7 @@ def prepare_features(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
         enc = FeatureEncoder.fit(rows)
         enc.save(spark, f"{out_dir}/encoder")
         table = enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2"))
-        table.write.mode("overwrite").parquet(f"{out_dir}/features")
+        table.write.mode("errorifexists").parquet(f"{out_dir}/features")
     finally:
         rows.unpersist()
     return spark.read.parquet(f"{out_dir}/features")
@@ -133,11 +135,11 @@ def train_model(spark: SparkSession, raw: DataFrame, out_dir: str, params: Train
         [(run_id, h["epoch"], float(h["loss"]), float(h["val_loss"]), float(h["val_auc"]), h["epoch"] == result.best_epoch)
          for h in result.history],
         "run_id string, epoch int, loss double, val_loss double, val_auc double, best_epoch boolean")
-    history.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/history")
+    history.write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/history")
     record = {"run_id": run_id, "kept_epoch": result.best_epoch, "stop_epoch": result.stop_epoch,
               "width": enc.width, **{k: (list(v) if isinstance(v, tuple) else v) for k, v in vars(params).items()}}
     spark.createDataFrame([(run_id, json.dumps(record))], "run_id string, params string") \
-        .write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/runs")
+        .write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/runs")
     return model, result, split
 
 

@@ -45,9 +45,9 @@ def read_incident_csv(spark: SparkSession, path: str, headers: dict = CSV_HEADER
 
 
 def write_incident_csv(raw: DataFrame, path: str, headers: dict = CSV_HEADERS) -> None:
-    """Write raw incident rows as a CSV export with the same header names."""
+    """Write raw incident rows as a CSV export (to a new folder) with the same header names."""
     raw.select(*[F.col(c).alias(headers.get(c, c)) for c in raw.columns]) \
-        .write.mode("overwrite").option("header", True) \
+        .write.mode("errorifexists").option("header", True) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
