@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevcast.llm import near_duplicates, quality
+from sevcast.llm import decontamination, mixing, near_duplicates, personal_data, quality, secrets, sharding
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,7 +16,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality figures and the verdict of every document."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     judged = quality.judge_quality(docs, read(spark, data_dir, "labels"))
-    return judged.select("doc_id", f"{quality.verdict_column(docs)}.*")
+    lines = judged.select("doc_id", quality.symbol_count(F.col("text")).alias("n_symbols"),
+                          quality.repeated_lines(F.col("text")).alias("n_dup_lines"), f"{quality.verdict_column(docs)}.*")
+    return lines.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,31 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = near_duplicates.group_near_duplicates(read(spark, data_dir, "documents"), ["doc_id"])
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         F.col("component.doc_id").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and similarity of its best window."""
+    docs = read(spark, data_dir, "documents")
+    leaks = decontamination.benchmark_leaks(F.col("text"), read(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix of all sources takes from every document."""
+    mix = mixing.mix_sources(read(spark, data_dir, "documents"), ["doc_id"])
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in 24 shards."""
+    return sharding.assign_shards(read(spark, data_dir, "documents"), 24)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data, and terms that reveal it, in every document."""
+    return personal_data.span_digest(personal_data.find_disclosures(read(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    return secrets.span_digest(secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text")))

@@ -14,8 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sevcast.llm.components import connected_components
 from sevcast.llm.golay import nearby_codewords
@@ -54,10 +56,13 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(ones * 2 > counts[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
 
 
-@F.arrow_udf("bigint")
-def simhash(hashes: pa.Array) -> pa.Array:
-    counts = pa.compute.list_value_length(hashes).to_numpy(zero_copy_only=False).astype(np.int64)
-    return pa.array(majority_bits(hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64), counts))
+def fingerprinted_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the shingle hashes, by their SimHash fingerprint."""
+    for batch in batches:
+        hashes = batch.column(batch.num_columns - 1)
+        counts = pc.fill_null(pc.list_value_length(hashes), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        fingerprints = majority_bits(hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64), counts)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(fingerprints)], [*batch.schema.names[:-1], "fingerprint"])
 
 
 def segment_keys(fingerprints: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +155,9 @@ def group_near_duplicates(docs: DataFrame, ids: list[str], shingle_words: int =
     a chain of links. Null and empty texts have fingerprint 0 and link like any other. Repeated
     rows stay and share a component. ``component`` is a struct of the ``ids``.
     """
-    rows = docs.select(*ids, F.col("text")).select(
-        *ids, simhash(shingle_hashes(F.col("text"), shingle_words)).alias("fingerprint")).checkpoint()
+    hashed = docs.select(*ids, shingle_hashes(F.col("text"), shingle_words).alias("fingerprint"))
+    schema = StructType([*hashed.schema.fields[:-1], StructField("fingerprint", LongType())])
+    rows = hashed.mapInArrow(fingerprinted_batches, schema).checkpoint()
     lowest = rows.groupBy("fingerprint").agg(F.min(F.struct(*ids)).alias("component"))
     roots = connected_components(fingerprint_links(lowest, max_bits))
     in_groups = lowest.join(roots, lowest["fingerprint"] == roots["node"], "left").select(

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLANKS = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Words handled at once by the vectorised helpers, which bounds a task's memory.
@@ -32,7 +31,8 @@ def whole_text(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(whole_text(text), BLANKS), lambda w: w != "")
+    # Splitting at one plain character is much faster than splitting at a pattern.
+    return F.array_remove(F.split(F.regexp_replace(whole_text(text), r"[\x09-\x0D]", " "), " "), "")
 
 
 def lower_ascii(text: Column) -> Column:
@@ -66,7 +66,8 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 23) -> Iterator[pa.Array
 
 def hashed_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of an Arrow string column, and the number of words of each row."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    # ascii_lower misreads arrays that are slices of others, so the rows are copied first.
+    texts = pc.fill_null(texts.cast(pa.large_string()).take(pa.array(np.arange(len(texts)))), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     flat = lists.flatten()
     rows = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
