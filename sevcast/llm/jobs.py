@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevcast.llm import decontamination, mixing, near_duplicates, personal_data, quality, secrets, sharding
+from sevcast.llm import chat, decontamination, language_model, mixing, near_duplicates, personal_data, quality, secrets, sharding
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document."""
     return secrets.span_digest(secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and unigram log10 probability of every document; a seventh of them is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read(spark, data_dir, "documents"), held_out)
+
+
+def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal conversations as chat-formatted training text."""
+    return chat.render_conversations(read(spark, data_dir, "conversations"))
