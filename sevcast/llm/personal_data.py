@@ -67,9 +67,9 @@ def revealing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     ``contexts`` has one row per occurrence of an entity, with its terms. Equal contexts are merged before
     they are unfolded, so copies of one document are no evidence and cost nothing.
     """
-    names = F.array_sort(F.array_distinct(F.transform("terms", lambda t: t["term"])))
+    names = F.transform("terms", lambda t: t["term"])
     merged = contexts.groupBy("entity", names.alias("terms")).agg(F.count("*").alias("n"))
-    together = (merged.select("entity", "n", F.explode("terms").alias("term")).groupBy("entity", "term")
+    together = (merged.select("entity", "n", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term")
                 .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts")).where(F.col("n_contexts") >= MIN_CONTEXTS))
     entities = merged.groupBy("entity").agg(F.sum("n").alias("n_entity"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text(F.col("text"))), F.lit(TERM), F.lit(0)))

@@ -24,6 +24,8 @@ HEX = r"[0-9a-f]{24,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# Whole words in ordinary case: letters inside keys would blur the statistics of words.
+LONG_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]{11,}+(?![A-Za-z0-9+/_=-])"
 
 # Share of ordinary tokens tolerated among those reported, per length class.
 FALSE_SHARE = 0.01
@@ -134,7 +136,7 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     """
     text = whole_text(F.col("text"))
     found = docs.select("doc_id", F.xxhash64("text").alias("tie"), text.alias("text"), pattern_spans(text).alias("base"))
-    long_words = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z])[A-Za-z]{16,}+"), F.lit(0)), ""))
+    long_words = F.lower(F.array_join(F.regexp_extract_all("text", F.lit(LONG_WORD), F.lit(0)), ""))
     found = found.select("doc_id", "tie", "base", candidate_spans(F.col("text"), F.col("base")).alias("long"),
                          long_words.alias("words")).checkpoint()
     moments = letter_moments(found)
