@@ -24,6 +24,8 @@ HEX = r"[0-9a-f]{24,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# Occurrences that every letter is given in advance.
+LETTER_PRIOR = 10
 # Whole words in ordinary case: letters inside keys would blur the statistics of words.
 LONG_WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][a-z]{11,}+(?![A-Za-z0-9+/_=-])"
 
@@ -52,14 +54,15 @@ def candidate_spans(text: Column, base: Column) -> Column:
 def letter_moments(long_words: DataFrame) -> tuple[float, float, float, float]:
     """Sums of squares and cubes of letter shares, over a-z and over a-f, in the corpus's long words.
 
-    ``long_words`` holds them joined per document in the column ``words``; without any, letters count as equally frequent.
+    ``long_words`` holds them joined per document in the column ``words``; the fewer there are, the more equal the shares, which
+    asks for stronger evidence.
     """
     counts = long_words.agg(*[F.sum(F.length("words") - F.length(F.replace("words", F.lit(c), F.lit("")))).alias(c)
                               for c in LETTERS]).first()
     result = []
     for letters in (LETTERS, LETTERS[:6]):
-        own = [counts[c] or 0 for c in letters]
-        shares = [n / sum(own) if sum(own) else 1 / len(own) for n in own]
+        own = [(counts[c] or 0) + LETTER_PRIOR for c in letters]
+        shares = [n / sum(own) for n in own]
         result += [sum(p ** 2 for p in shares), sum(p ** 3 for p in shares)]
     return tuple(result)
 

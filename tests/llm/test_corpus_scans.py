@@ -58,7 +58,9 @@ def test_random_tokens_are_found_and_ordinary_ones_left(spark):
     ordinary += ["abcdefghijklmnopqrstuvwxyz0123456789", "0a1b2c3d4e" * 5, "internationalisation"]
     keys = ["".join(rng.choices(secrets.BASE64[:62], k=44)) for _ in range(30)]
     keys = [k for k in keys if re.search("[0-9]", k)]
-    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(ordinary + keys)], DOCS)
+    # The letter shares of ordinary text come from its long words.
+    compound = lambda: word() + word() + word() + word()
+    docs = spark.createDataFrame([(i, f"see {t} here {compound()} and {compound()}") for i, t in enumerate(ordinary + keys)], DOCS)
     found = {r.doc_id for r in secrets.find_secrets(docs).where("size(random) > 0").collect()}
     assert not found & set(range(len(ordinary)))
     assert len(found) >= 0.9 * len(keys)
