@@ -20,6 +20,8 @@ REPORT_OPTIONAL = ("victim_sex", "weapon_used")
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 INTEGER_TEXT = r"^[+-]?\d+$"
 EPOCH_SECONDS_TEXT = r"^\d+(\.\d+)?$"
+# The start of year 10000, after which dates no longer have four-digit years.
+MOST_EPOCH_SECONDS = 253_402_300_800
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
@@ -128,8 +130,13 @@ def report_columns(doc: Column, accepted: Column) -> list[Column]:
 
 
 def epoch_text_to_instant(text: Column) -> Column:
-    """Decimal epoch-seconds text to an instant, truncated to the microsecond."""
-    micros = F.floor(text.try_cast("decimal(38,9)") * F.lit(1000000)).cast("long")
+    """Decimal epoch-seconds text to an instant, truncated to the microsecond.
+
+    Times beyond what a timestamp can hold give null.
+    """
+    seconds = text.try_cast("decimal(38,9)")
+    in_range = F.when(seconds < MOST_EPOCH_SECONDS, seconds)
+    micros = F.floor(in_range * F.lit(1000000)).try_cast("long")
     return F.when(text.rlike(EPOCH_SECONDS_TEXT), F.timestamp_micros(micros))
 
 

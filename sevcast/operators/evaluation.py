@@ -127,7 +127,7 @@ def roc_auc(running: DataFrame) -> DataFrame:
     """Exact ROC AUC per run; tied scores count one half; null for one class."""
     return running.groupBy(RUN).agg(
         (F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)) /
-         (F.first("P") * F.first("N"))).alias("_auc"),
+         (F.first("P").cast("double") * F.first("N"))).alias("_auc"),
         F.first("P").alias("P"), F.first("N").alias("N")) \
         .select(RUN, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc")).alias("roc_auc"))
 

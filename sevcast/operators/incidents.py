@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sevcast.functions.dates import (epoch_seconds, hhmm_number, hour_from_hhmm,
                                      padded_hhmm, parse_incident_date)
+from sevcast.session import path_exists
 
 # The ten modelling columns of the canonical incident table, in feature order
 # of their use; a row is complete when none of them is null (or NaN).
@@ -139,13 +140,14 @@ def latest_versions(raw: DataFrame, key: str = "record_no", order: str = "export
     return latest.select(key, *[F.col("_v")[c].alias(c) for c in others]).select(*raw.columns)
 
 
-# Curated tables are partitioned by the leading digits of the report number
-# (its year): merges rewrite only the partitions an extract touches.
-RECORD_PREFIX_DIVISOR = 10 ** 11
+# Curated tables are partitioned by a hash of the record number into this many
+# buckets: merges rewrite only the buckets an extract touches. The count is part
+# of the table's layout, so it must not change once a table exists.
+RECORD_BUCKETS = 64
 
 
-def record_prefix(key: str = "record_no") -> Column:
-    return F.floor(F.col(key) / F.lit(RECORD_PREFIX_DIVISOR)).cast("long")
+def record_bucket(key: str = "record_no") -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(RECORD_BUCKETS)).cast("int")
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
@@ -154,27 +156,24 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str,
 
     A newer version replaces an older one and an older or equal one never
     replaces a newer one, so merges are idempotent and order-independent.
-    The table is partitioned by ``record_prefix``; only the partitions the
-    extract touches are read, merged and overwritten (dynamic partition
-    overwrite). The merged rows are checkpointed first, so the write never
-    reads the files it replaces.
+    Columns are matched by name; one that either side lacks is null in its
+    rows. Only the buckets that the extract touches are read, merged and
+    overwritten (dynamic partition overwrite). The merged rows are
+    checkpointed first, so the write never reads the files it replaces.
     """
-    from pyspark.errors import AnalysisException
-
-    staged = updates.withColumn("record_prefix", record_prefix(key))
-    touched = [r[0] for r in staged.select("record_prefix").distinct().collect()]
-    try:
-        current = spark.read.parquet(table_path).where(F.col("record_prefix").isin(touched))
-        current.limit(0).collect()
-        merged_input = current.select(*staged.columns).unionByName(staged)
-    except AnalysisException:
-        merged_input = staged
+    staged = updates.withColumn("record_bucket", record_bucket(key))
+    touched = [r[0] for r in staged.select("record_bucket").distinct().collect()]
+    merged_input = staged
+    if path_exists(spark, table_path):
+        current = spark.read.option("mergeSchema", "true").parquet(table_path)
+        merged_input = current.where(F.col("record_bucket").isin(touched)).unionByName(staged, allowMissingColumns=True)
     merged = latest_versions(merged_input, key, order).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("record_prefix").parquet(table_path))
-    return read_curated(spark, table_path).select(*updates.columns)
+     .partitionBy("record_bucket").parquet(table_path))
+    return read_curated(spark, table_path)
 
 
 def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
     """The curated latest-version table without its partition column."""
-    return spark.read.parquet(table_path).drop("record_prefix")
+    # Buckets written before a column was added lack it.
+    return spark.read.option("mergeSchema", "true").parquet(table_path).drop("record_bucket")

@@ -15,8 +15,8 @@ from sevcast.functions.dates import day_ordinal, epoch_seconds, hhmm_number, hou
 from sevcast.operators import incident_insights as insights
 from sevcast.operators.incidents import (canonical_incidents, complete_incidents, label_of, latest_versions,
                                          quarantine_reasons, range_errors, upsert_latest, weight_of)
-from sevcast.session import ensure_utc, new_work_dir
-from sevcast.sources.tables import read_table
+from sevcast.session import ensure_utc, new_work_dir, read_written
+from sevcast.sources.tables import INCIDENT_RECORDS, read_table
 
 # Shared SQL fragments: the two accepted date layouts, as UTC wall time (_N) and instants.
 _RPTD_N = "coalesce(try_strptime(date_rptd, '%m/%d/%Y %I:%M:%S %p'), try_strptime(date_rptd, '%Y-%m-%d'))"
@@ -116,12 +116,12 @@ def quarantine_split(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataF
     tagged = raw.withColumn("reasons", quarantine_reasons()).withColumn(
         "outcome", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine")))
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/outcome=quarantine")
+    return read_written(spark, f"{out_dir}/outcome=quarantine", tagged.drop("outcome").schema)
 
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean rows written by ``quarantine_split`` (raw columns only)."""
-    return spark.read.parquet(f"{out_dir}/outcome=clean").drop("reasons")
+    return read_written(spark, f"{out_dir}/outcome=clean", INCIDENT_RECORDS)
 
 
 def quarantine_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Every table of the incident domain stores instants in UTC; calendar fields
 # (dates, hours, months) are always taken in UTC.
@@ -60,6 +61,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system its path names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read a table by its declared schema; one that was never written has no rows."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared root for one job run."""
     return f"{shared_root(spark)}/sevcast/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,9 +1,8 @@
 """Streams over the prediction topic: archive, hourly heatmap and trends, alerts.
 
 * The archive appends each distinct payload once: every micro-batch is
-  anti-joined on the payload hash against the archive partitions (event
-  date, then hour) it touches, so re-deliveries and replayed batches add
-  nothing and the lookup stays within the hours a batch covers.
+  anti-joined on the payload hash against the event dates it touches, so
+  re-deliveries and replayed batches add nothing.
 * Hourly heatmap and trends are event-time windows with a watermark: late
   messages (event time more than ``late_after`` before their own broker
   time) are dropped, re-deliveries count once inside each window's state,
@@ -19,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevcast.operators import predictions as pred
+from sevcast.session import path_exists, read_written
 from sevcast.streaming.sources import run
 
+ARCHIVED = ("lat double, lon double, severity double, risk double, crime_type string, event_time timestamp, "
+            "message_id string, event_date date")
 LATE_AFTER = "2 hours"
 WINDOW = "1 hour"
 
@@ -33,40 +35,38 @@ def archive_batch(spark: SparkSession, archive: str, batch: DataFrame, batch_id:
     """Append the batch's distinct valid payloads that the archive does not hold yet.
 
     Copies share their event time, so a payload can only already sit in the
-    (event_date, event_hour) partition of its own event time; the lookup reads
-    the payload ids of just the partitions this batch touches.
+    partition of its own event date. The lookup opens the folders of the dates
+    this batch touches, and the batch's range of event times skips their other
+    row groups, as files are sorted by event time.
     """
-    rows = (pred.parse_predictions(with_message_id(batch), keep=("message_id",))
-            .dropDuplicates(["message_id"]).withColumn("event_hour", F.hour("event_time")))
-    rows = rows.persist()
+    batch_rows = (pred.parse_predictions(with_message_id(batch), keep=("message_id",))
+                  .dropDuplicates(["message_id"]).persist())
     try:
-        touched = rows.select("event_date", "event_hour").distinct().collect()
-        if not touched:
-            return
-        days = sorted({r[0] for r in touched})
-        hours = sorted({r[1] for r in touched})
-        try:
-            # Days x hours covers every touched partition (a live batch spans one or two of each).
-            wanted = F.col("event_date").isin(days) & F.col("event_hour").isin(hours)
-            existing = spark.read.parquet(archive).where(wanted).select("event_date", "event_hour", "message_id")
-            existing.limit(1).collect()
-            rows = rows.join(existing, ["event_date", "event_hour", "message_id"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        rows.write.mode("append").partitionBy("event_date", "event_hour").parquet(archive)
+        touched = batch_rows.groupBy("event_date").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).collect()
+        folders = [f"{archive}/event_date={r['event_date']}" for r in touched]
+        existing = [f for f in folders if path_exists(spark, f)]
+        rows = batch_rows
+        if existing:
+            known = spark.read.schema("event_time timestamp, message_id string").parquet(*existing).where(
+                F.col("event_time").between(min(r["first"] for r in touched), max(r["last"] for r in touched)))
+            rows = rows.join(known.select("message_id"), "message_id", "left_anti")
+        if touched:
+            # Dates are dealt by their volume, a small one to a single file.
+            (rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time")
+             .write.mode("append").partitionBy("event_date").parquet(archive))
     finally:
-        rows.unpersist()
+        batch_rows.unpersist()
 
 
 def start_archive(spark: SparkSession, messages: DataFrame, archive: str, checkpoint: str, trigger=None):
-    """Append distinct valid predictions to a table partitioned by event_date (then event hour)."""
+    """Append distinct valid predictions to a table partitioned by event_date."""
     writer = messages.writeStream.foreachBatch(lambda df, bid: archive_batch(spark, archive, df, bid))
     return run(writer, checkpoint, trigger)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select(*pred.PREDICTION_COLUMNS)
+    """The archived predictions; an archive that nothing was written to has no rows."""
+    return read_written(spark, archive, ARCHIVED).select(*pred.PREDICTION_COLUMNS)
 
 
 def on_time(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:

@@ -94,14 +94,14 @@ def test_upsert_rewrites_only_touched_partitions(spark, odd_dir):
 
     from pyspark.sql import functions as F
 
-    from sevcast.operators.incidents import record_prefix, upsert_latest
+    from sevcast.operators.incidents import record_bucket, upsert_latest
     from sevcast.sources.tables import read_table
     raw = read_table(spark, odd_dir, "incident_records")
     path = tempfile.mkdtemp(prefix="sevcast-upsert-") + "/t"
     upsert_latest(spark, raw, path)
-    prefixes = sorted(r[0] for r in raw.select(record_prefix()).distinct().collect())
+    prefixes = sorted(r[0] for r in raw.select(record_bucket()).distinct().collect())
     assert len(prefixes) > 1
     first, other = prefixes[0], prefixes[-1]
-    before = sorted(os.listdir(f"{path}/record_prefix={other}"))
-    upsert_latest(spark, raw.where(record_prefix() == F.lit(first)), path)
-    assert sorted(os.listdir(f"{path}/record_prefix={other}")) == before
+    before = sorted(os.listdir(f"{path}/record_bucket={other}"))
+    upsert_latest(spark, raw.where(record_bucket() == F.lit(first)), path)
+    assert sorted(os.listdir(f"{path}/record_bucket={other}")) == before
