@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sevcast.plans import evaluation, incidents, modeling, serving, streams, topics, training_logs
+from sevcast.plans import evaluation, incidents, modeling, monitoring, serving, streams, topics, training_logs
 from sevcast.session import build_session
 
-_MODULES = (incidents, evaluation, training_logs, topics, modeling, serving, streams)
+_MODULES = (incidents, evaluation, training_logs, topics, modeling, serving, streams, monitoring)
 _ALIASES = {"stratified_split": modeling.stratified_split_job}
 
 

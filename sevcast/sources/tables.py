@@ -97,6 +97,14 @@ FORM_ENTRIES = T.StructType([
     T.StructField("lon", T.DoubleType()),
 ])
 
+PREDICTION_WRITES = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("written_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "incident_records": INCIDENT_RECORDS,
     "report_messages": TOPIC_MESSAGES,
@@ -106,6 +114,7 @@ SCHEMAS = {
     "model_versions": MODEL_VERSIONS,
     "score_requests": SCORE_REQUESTS,
     "form_entries": FORM_ENTRIES,
+    "prediction_writes": PREDICTION_WRITES,
 }
 
 
@@ -116,12 +125,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one domain table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream with the same declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))

@@ -42,7 +42,7 @@ def odd_dir() -> str:
 
 
 TABLES = ("incident_records", "report_messages", "prediction_messages", "incident_scores",
-          "metric_log", "model_versions", "score_requests", "form_entries")
+          "metric_log", "model_versions", "score_requests", "form_entries", "prediction_writes")
 
 
 def duckdb_rows(data_dir: str, sql: str):
