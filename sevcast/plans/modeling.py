@@ -12,7 +12,7 @@ from sevcast.operators import evaluation as ev
 from sevcast.operators.features import SOURCE_NAMES, FeatureEncoder, category_counts, minmax_table
 from sevcast.operators.incidents import canonical_incidents, complete_incidents, label_of, weight_of
 from sevcast.operators.mlp_training import TrainParams, TrainResult, inference_state, train_network
-from sevcast.operators.model import SeverityModel
+from sevcast.operators.model import SeverityModel, registered_path
 from sevcast.operators.sampling import stratified_split
 from sevcast.session import ensure_utc, new_work_dir
 from sevcast.sources.tables import read_table
@@ -180,9 +180,18 @@ def train_severity_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/history").drop("run_id")
 
 
-def load_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    out_dir, _, _ = trained_model(spark, data_dir)
-    return SeverityModel.load(spark, f"{out_dir}/model")
+def load_model(spark: SparkSession, data_dir: str, path: str | None = None, name: str | None = None,
+               stage: str = "Production") -> SeverityModel:
+    """Load a saved model by its path, or by name and stage from the ``model_versions`` registry.
+
+    A chosen model that is missing raises an error. Only where none is chosen, the session's own model is
+    used, which is trained on first use.
+    """
+    if path is None and name is not None:
+        path = registered_path(read_table(spark, data_dir, "model_versions"), name, stage)
+    if path is None:
+        path = f"{trained_model(spark, data_dir)[0]}/model"
+    return SeverityModel.load(spark, path)
 
 
 def score_incidents(spark: SparkSession, model: SeverityModel, raw: DataFrame) -> DataFrame:
@@ -191,9 +200,10 @@ def score_incidents(spark: SparkSession, model: SeverityModel, raw: DataFrame) -
     return model.score(spark, rows).select("record_no", "exported_at", "score")
 
 
-def score_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every complete historical incident with the saved severity model."""
-    model = load_model(spark, data_dir)
+def score_incident_table(spark: SparkSession, data_dir: str, **choice: str) -> DataFrame:
+    """Score every complete historical incident with the saved model that ``choice`` names (see load_model)."""
+    ensure_utc(spark)
+    model = load_model(spark, data_dir, **choice)
     return score_incidents(spark, model, read_table(spark, data_dir, "incident_records"))
 
 

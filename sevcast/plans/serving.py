@@ -74,10 +74,10 @@ def answer_requests(spark: SparkSession, model: SeverityModel, requests: DataFra
     return staged.select("request_id", ok.alias("ok"), reply.alias("reply"))
 
 
-def score_json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer batched JSON scoring requests with the saved model."""
+def score_json_requests(spark: SparkSession, data_dir: str, **choice: str) -> DataFrame:
+    """Answer batched JSON scoring requests with the saved model that ``choice`` names (see load_model)."""
     ensure_utc(spark)
-    model = load_model(spark, data_dir)
+    model = load_model(spark, data_dir, **choice)
     return answer_requests(spark, model, read_table(spark, data_dir, "score_requests"))
 
 
@@ -108,8 +108,8 @@ def score_forms(spark: SparkSession, model: SeverityModel, forms: DataFrame) ->
     return checked.select("entry_id", "valid", "errors").join(valid, "entry_id", "left")
 
 
-def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_form_requests(spark: SparkSession, data_dir: str, **choice: str) -> DataFrame:
     """Validate dashboard form entries, map them to training columns and score valid ones."""
     ensure_utc(spark)
-    model = load_model(spark, data_dir)
+    model = load_model(spark, data_dir, **choice)
     return score_forms(spark, model, read_table(spark, data_dir, "form_entries"))
