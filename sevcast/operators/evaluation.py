@@ -4,9 +4,8 @@ Input rows are ``(run, label, score)``. Everything is derived from per-score
 label counts, so each run is read once. Exact curves need, for every distinct
 score, the label counts at or above it (a running sum in descending score
 order). A single window ordered over a whole run would run in one task, so
-``running_counts`` splits each run into score buckets at approximate
-quantiles, takes running sums inside buckets, and adds per-bucket offsets
-computed on the small table of bucket totals.
+``running_counts`` takes running sums inside score bands of a fixed width and
+adds per-band offsets computed on the small table of band totals.
 """
 
 from __future__ import annotations
@@ -51,44 +50,28 @@ def score_counts(scored: DataFrame) -> DataFrame:
         F.count(F.when(F.col("label") != 1, 1)).alias("neg"))
 
 
-# Target number of distinct scores per bucket when the bucket count is chosen from the data.
-ROWS_PER_BUCKET = 1_000_000
+# Score bands per unit of log-odds. Probabilities of a network lie close together near 0 and 1, where
+# log-odds still spread them.
+BANDS_PER_UNIT = 32
 
 
-def buckets_for(rows: int, minimum: int = 1, maximum: int = 9_000) -> int:
-    """Bucket count that keeps each bucket near ``ROWS_PER_BUCKET`` distinct scores."""
-    return int(min(maximum, max(minimum, -(-rows // ROWS_PER_BUCKET))))
+def score_band(score: Column, per_unit: int = BANDS_PER_UNIT) -> Column:
+    """Number of a score's band; a higher score never has a higher number."""
+    odds = F.try_divide(score, 1 - score)
+    band = F.floor(-F.log(odds) * per_unit)
+    last = 40 * per_unit
+    return (F.when(score >= 1, F.lit(-last)).when(score <= 0, F.lit(last))
+            .otherwise(F.least(F.greatest(band, F.lit(-last)), F.lit(last))).cast("int"))
 
 
-def running_counts(counts: DataFrame, buckets: int | None = None) -> DataFrame:
+def running_counts(counts: DataFrame, per_unit: int = BANDS_PER_UNIT) -> DataFrame:
     """Add ``tp`` and ``fp``: label counts with score >= this score, per run.
 
     Also adds ``prev_pos``/``prev_neg`` and ``next_pos``/``next_neg``, the
     counts at the neighbouring higher and lower distinct scores (null at the
-    ends), and the run totals ``P`` and ``N``. Without ``buckets``, the count
-    is chosen from the number of distinct scores (one extra counting pass).
+    ends), and the run totals ``P`` and ``N``.
     """
-    if buckets is None:
-        buckets = buckets_for(counts.count())
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(RUN).agg(F.percentile_approx("score", probs, max(10000, 4 * buckets)).alias("_bounds"))
-        # Bucket 0 holds the highest scores: k = number of bounds above the score.
-        bucketed = (counts.join(bounds, RUN)
-                    .withColumn("_k", F.size(F.filter("_bounds", lambda b: b > F.col("score"))))
-                    .drop("_bounds"))
-    else:
-        # Small input (at most ROWS_PER_BUCKET distinct scores when sized from
-        # the data): one ordered window per run, no offsets needed.
-        order = Window.partitionBy(RUN).orderBy(F.col("score").desc())
-        upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(RUN)
-        return counts.select(
-            RUN, "score", "pos", "neg",
-            F.sum("pos").over(upto).alias("tp"), F.sum("neg").over(upto).alias("fp"),
-            F.lag("pos").over(order).alias("prev_pos"), F.lag("neg").over(order).alias("prev_neg"),
-            F.lead("pos").over(order).alias("next_pos"), F.lead("neg").over(order).alias("next_neg"),
-            F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"))
+    bucketed = counts.withColumn("_k", score_band(F.col("score"), per_unit))
     in_bucket = Window.partitionBy(RUN, "_k").orderBy(F.col("score").desc())
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select(
@@ -168,21 +151,23 @@ def precision_recall_curve(running: DataFrame) -> DataFrame:
     return ends.unionByName(points)
 
 
-def class_counts(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per run: the four confusion cells, with loss sums, in one aggregation pass."""
-    y = F.col("label")
-    pred = predicted_class("score", threshold)
+def own_counts(scored: DataFrame) -> DataFrame:
+    """Every scored row as its own label count: ``score_counts`` without the shuffle, for sums over a whole run."""
+    return scored.select(RUN, "score", (F.col("label") == 1).cast("long").alias("pos"),
+                         (F.col("label") != 1).cast("long").alias("neg"))
+
+
+def class_counts(counts: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per run: the four confusion cells, with loss sums, from label counts per score."""
+    pos, neg, raised = F.col("pos"), F.col("neg"), predicted_class("score", threshold)
     p = F.least(F.greatest(F.col("score"), F.lit(LOG_LOSS_EPSILON)), F.lit(1 - LOG_LOSS_EPSILON))
-    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
-    weight = F.when(y == 1, F.lit(CLASS_WEIGHTS[1])).otherwise(F.lit(CLASS_WEIGHTS[0]))
-    return scored.groupBy(RUN).agg(
-        F.count(F.when((y == 0) & (pred == 0), 1)).alias("tn"),
-        F.count(F.when((y == 0) & (pred == 1), 1)).alias("fp"),
-        F.count(F.when((y == 1) & (pred == 0), 1)).alias("fn"),
-        F.count(F.when((y == 1) & (pred == 1), 1)).alias("tp"),
-        F.sum(loss).alias("loss_sum"),
-        F.sum(weight * loss).alias("weighted_loss_sum"),
-        F.count("*").alias("rows"))
+    pos_loss, neg_loss = pos * -F.log(p), neg * -F.log(1 - p)
+    return counts.groupBy(RUN).agg(
+        F.sum(neg * (1 - raised)).alias("tn"), F.sum(neg * raised).alias("fp"),
+        F.sum(pos * (1 - raised)).alias("fn"), F.sum(pos * raised).alias("tp"),
+        F.sum(pos_loss + neg_loss).alias("loss_sum"),
+        F.sum(CLASS_WEIGHTS[1] * pos_loss + CLASS_WEIGHTS[0] * neg_loss).alias("weighted_loss_sum"),
+        F.sum(pos + neg).alias("rows"))
 
 
 def confusion_matrix(cells: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ ARGMAX_LEVEL_SQL = """
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four (label, predicted) cells per run, zero cells included."""
-    return ev.confusion_matrix(ev.class_counts(_scored(spark, data_dir)))
+    return ev.confusion_matrix(ev.class_counts(ev.own_counts(_scored(spark, data_dir))))
 
 
 _CELLS = f"""
@@ -103,7 +103,7 @@ CONFUSION_MATRIX_SQL = f"""
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support per run, with accuracy and averages."""
-    return ev.classification_report(ev.class_counts(_scored(spark, data_dir)))
+    return ev.classification_report(ev.class_counts(ev.own_counts(_scored(spark, data_dir))))
 
 
 CLASSIFICATION_REPORT_SQL = f"""
@@ -176,7 +176,7 @@ AVERAGE_PRECISION_SQL = f"""
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean binary cross-entropy per run, plain and class-weighted."""
-    return ev.log_loss(ev.class_counts(_scored(spark, data_dir)))
+    return ev.log_loss(ev.class_counts(ev.own_counts(_scored(spark, data_dir))))
 
 
 _LOSS = f"""
@@ -236,15 +236,16 @@ CALIBRATION_BINS_SQL = f"""
 
 
 def evaluate_runs(scored: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """All metrics of every run from one read: per-run cells and per-score counts.
+    """All metrics of every run from one read: the label counts per distinct score.
 
-    The per-score running counts are checkpointed once and every curve and
-    ranking metric is derived from them; when ``out_dir`` is given, the
-    confusion matrix, class report, ROC and PR curves are written there,
-    partitioned by run.
+    The counts are checkpointed once; the confusion cells, the losses, every
+    curve and every ranking metric are derived from them. When ``out_dir`` is
+    given, the confusion matrix, class report, ROC and PR curves are written
+    there, partitioned by run.
     """
-    cells = ev.class_counts(scored).checkpoint(eager=True)
-    running = ev.running_counts(ev.score_counts(scored)).checkpoint(eager=True)
+    counts = ev.score_counts(scored).checkpoint(eager=True)
+    cells = ev.class_counts(counts)
+    running = ev.running_counts(counts).checkpoint(eager=True)
     if out_dir:
         for name, table in (("confusion_matrix", ev.confusion_matrix(cells)),
                             ("classification_report", ev.classification_report(cells)),

@@ -44,9 +44,9 @@ def fixture_scores(spark):
     return spark.createDataFrame(rows, "run_id string, record_no long, label int, score double")
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 3, 256])
-def test_fixture_curves(fixture_scores, buckets):
-    running = ev.running_counts(ev.score_counts(fixture_scores), buckets=buckets)
+@pytest.mark.parametrize("per_unit", [1, 2, 3, 256])
+def test_fixture_curves(fixture_scores, per_unit):
+    running = ev.running_counts(ev.score_counts(fixture_scores), per_unit)
     tps = {r.score: (r.tp, r.fp) for r in running.collect()}
     assert tps == {0.9: (1, 0), 0.8: (2, 1), 0.6: (3, 1), 0.5: (4, 2), 0.3: (4, 3), 0.1: (4, 4)}
     assert ev.roc_auc(running).first().roc_auc == pytest.approx(0.8125)
@@ -56,7 +56,7 @@ def test_fixture_curves(fixture_scores, buckets):
 
 
 def test_fixture_report(fixture_scores):
-    cells = ev.class_counts(fixture_scores)
+    cells = ev.class_counts(ev.own_counts(fixture_scores))
     matrix = {(r.label, r.predicted): r.rows for r in ev.confusion_matrix(cells).collect()}
     assert matrix == {(0, 0): 3, (0, 1): 1, (1, 0): 1, (1, 1): 3}
     for r in ev.classification_report(cells).collect():
@@ -64,6 +64,14 @@ def test_fixture_report(fixture_scores):
             assert (r.precision, r.recall, r.f1) == pytest.approx((0.75, 0.75, 0.75))
 
 
+def test_bands_keep_the_order_of_scores(spark):
+    scores = [float("nan"), 1.0, 1 - 1e-16, 0.999, 0.5 + 1e-16, 0.5, 0.25, 1e-9, 5e-324, 0.0]
+    rows = spark.createDataFrame([("r", s, 1, 1) for s in scores], "run_id string, score double, pos long, neg long")
+    got = ev.running_counts(rows.dropDuplicates(["score"])).orderBy(F.col("score").desc()).collect()
+    assert [r.tp for r in got] == list(range(1, len(got) + 1))
+    assert got[0].prev_pos is None and got[-1].next_pos is None and all(r.next_neg == 1 for r in got[:-1])
+
+
 def test_argmax_ignores_null_and_nan(spark):
     df = spark.createDataFrame([([0.2, 0.5, 0.5],), ([None, float("nan"), 0.1],), ([None, None],)],
                                "level_probs array<double>")
