@@ -2,10 +2,8 @@
 
 Fitting is two aggregations over the training rows: category counts (one
 shuffle for all three columns) and the minimum and maximum of the seven
-numbers. The fitted state is small (one entry per category and per slot), so
-it is brought to the driver, saved beside the model, and applied as native
-expressions: a literal map from category to index and per-slot literals.
-Applying it needs no join and no Python.
+numbers. The vocabulary is a table, so it may have any size; rows find their
+categories by joins with it, which Spark broadcasts only while it is small.
 
 The vector is: reported and occurred epoch seconds, age, HHMM number, hour,
 latitude, longitude, then one block per category column. A block has k - 1
@@ -22,15 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sevcast.operators.incidents import CATEGORY_COLUMNS, numeric_features
+from sevcast.session import new_work_dir
 
 NUMERIC_NAMES = ("reported_epoch", "occurred_epoch", "victim_age", "time_number", "hour_number", "lat", "lon")
 
 # Source names of the category columns, as the vocabulary table reports them.
 SOURCE_NAMES = {"crime_type": "crm_cd_desc", "area_name": "area_name", "victim_sex": "vict_sex"}
 
-# Vocabularies travel to the driver and into literal maps; refuse to build a
-# literal larger than this instead of silently degrading.
-MAX_CATEGORIES = 50_000
+VOCABULARY = "column_name string, category string, rows bigint, category_index int"
 
 
 def category_counts(complete: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
@@ -45,130 +42,109 @@ def category_counts(complete: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
 
 
-def category_index(c: Column, categories: list[str]) -> Column:
-    """Index of a category among all but the last; null for the last and for unseen values."""
-    if len(categories) <= 1:
-        return F.lit(None).cast("int")
-    pairs = []
-    for i, cat in enumerate(categories[:-1]):
-        pairs += [F.lit(cat), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), c)
-
-
-def block_from_index(idx: Column, k: int) -> Column:
-    """k - 1 slots with 1.0 at ``idx`` (all zeros when idx is null)."""
-    if k <= 1:
-        return F.array().cast("array<double>")
-    return F.array(*[F.when(idx == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(k - 1)])
-
-
-def one_hot_block(c: Column, categories: list[str]) -> Column:
-    """k - 1 slots: 1.0 at the category's index; the last and unseen categories are all zeros."""
-    return block_from_index(category_index(c, categories), len(categories))
+def one_hot_block(index: Column, k: int) -> Column:
+    """k - 1 slots with 1.0 at ``index``; all zeros when it is null or that of the last category."""
+    zero, last = F.lit(0.0), max(k - 1, 0)
+    return F.when(index < last, F.concat(F.array_repeat(zero, index), F.array(F.lit(1.0)), F.array_repeat(zero, last - 1 - index))) \
+        .otherwise(F.array_repeat(zero, F.lit(last)))
 
 
 @dataclass
 class FeatureEncoder:
-    """Fitted state of the feature vector: vocabularies and numeric ranges."""
+    """Fitted state of the feature vector: the vocabulary table, its size per column, and numeric ranges."""
 
-    vocabularies: dict = field(default_factory=dict)
-    mins: list = field(default_factory=list)
-    maxs: list = field(default_factory=list)
+    vocabulary: DataFrame = field(compare=False)
+    sizes: dict
+    mins: list
+    maxs: list
 
     @property
     def width(self) -> int:
-        return len(NUMERIC_NAMES) + sum(max(len(v) - 1, 0) for v in self.vocabularies.values())
+        return len(NUMERIC_NAMES) + sum(max(self.sizes.get(c, 0) - 1, 0) for c in CATEGORY_COLUMNS)
 
     # -- fitting -------------------------------------------------------
     @classmethod
     def fit(cls, complete: DataFrame) -> "FeatureEncoder":
-        """Fit on complete canonical incident rows."""
-        vocab_rows = (category_counts(complete).where(F.col("category_index") < MAX_CATEGORIES + 1)
-                      .select("column_name", "category", "category_index").collect())
-        vocab = {c: [] for c in CATEGORY_COLUMNS}
-        for r in sorted(vocab_rows, key=lambda r: (r.column_name, r.category_index)):
-            vocab[r.column_name].append(r.category)
-        for c, cats in vocab.items():
-            if len(cats) > MAX_CATEGORIES:
-                raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories; it is not a category column")
-        nums = numeric_features()
-        stats = complete.select(*[n.alias(name) for n, name in zip(nums, NUMERIC_NAMES)]).agg(
+        """Fit on complete canonical incident rows; the vocabulary is written below the shared work folder."""
+        vocabulary = save_vocabulary(category_counts(complete), new_work_dir(complete.sparkSession, "vocabulary"))
+        sizes = {r["column_name"]: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+        stats = complete.select(*[n.alias(name) for n, name in zip(numeric_features(), NUMERIC_NAMES)]).agg(
             *[F.min(c).alias(f"min_{c}") for c in NUMERIC_NAMES],
             *[F.max(c).alias(f"max_{c}") for c in NUMERIC_NAMES]).first()
-        mins = [stats[f"min_{c}"] for c in NUMERIC_NAMES]
-        maxs = [stats[f"max_{c}"] for c in NUMERIC_NAMES]
-        return cls(vocab, mins, maxs)
+        return cls(vocabulary, sizes, [stats[f"min_{c}"] for c in NUMERIC_NAMES], [stats[f"max_{c}"] for c in NUMERIC_NAMES])
 
-    # -- applying ------------------------------------------------------
-    def blocks(self) -> list[Column]:
-        return [one_hot_block(F.col(c), self.vocabularies.get(c, [])) for c in CATEGORY_COLUMNS]
-
-    def raw_features(self) -> Column:
-        """Unscaled vector of a canonical incident row."""
-        return F.concat(F.array(*numeric_features()), *self.blocks())
+    @classmethod
+    def of(cls, spark: SparkSession, categories: dict, mins: list, maxs: list) -> "FeatureEncoder":
+        """An encoder with the given categories per column, in index order."""
+        rows = [(c, value, 0, i) for c, values in categories.items() for i, value in enumerate(values)]
+        return cls(spark.createDataFrame(rows, VOCABULARY), {c: len(v) for c, v in categories.items()}, mins, maxs)
 
-    def scaled_features(self) -> Column:
-        """Vector with every slot scaled by its fitted range (0.5 for a constant slot).
+    # -- applying ------------------------------------------------------
+    def _numbers(self, scaled: bool) -> Column:
+        """The seven numbers, on request scaled by their fitted range (0.5 for a constant slot, no clipping).
 
-        One-hot slots have range [0, 1] whenever the column has two or more
-        categories, so only the seven numbers need arithmetic.
+        A scaled number that cannot be read, such as a negative time of day, is 0.
         """
-        scaled = []
-        for n, lo, hi in zip(numeric_features(), self.mins, self.maxs):
-            scaled.append(F.lit(0.5) if lo == hi else (n - F.lit(lo)) / F.lit(hi - lo))
-        return F.concat(F.array(*scaled), *self.blocks())
+        if not scaled:
+            return F.array(*numeric_features())
+        return F.array(*[F.lit(0.5) if lo == hi else F.coalesce((n - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0))
+                         for n, lo, hi in zip(numeric_features(), self.mins, self.maxs)])
+
+    def _with_indexes(self, df: DataFrame) -> DataFrame:
+        """Add each category's index as ``_idx_<column>``; null for unseen values."""
+        for c in CATEGORY_COLUMNS:
+            known = self.vocabulary.where(F.col("column_name") == c).select(
+                F.col("category").alias(f"_is_{c}"), F.col("category_index").alias(f"_idx_{c}"))
+            df = df.join(known, F.col(c) == F.col(f"_is_{c}"), "left").drop(f"_is_{c}")
+        return df
+
+    def _blocks(self) -> list[Column]:
+        return [one_hot_block(F.col(f"_idx_{c}"), self.sizes.get(c, 0)) for c in CATEGORY_COLUMNS]
 
     def encode(self, df: DataFrame, out: str = "features", scaled: bool = True) -> DataFrame:
-        """Add the feature vector as ``out``.
-
-        Category indexes are looked up once per row in their own projection,
-        so the k - 1 slot comparisons of a block reuse one map lookup.
-        """
-        idx = [f"_idx_{c}" for c in CATEGORY_COLUMNS]
-        staged = df.select("*", *[category_index(F.col(c), self.vocabularies.get(c, [])).alias(i)
-                                  for c, i in zip(CATEGORY_COLUMNS, idx)])
-        blocks = [block_from_index(F.col(i), len(self.vocabularies.get(c, [])))
-                  for c, i in zip(CATEGORY_COLUMNS, idx)]
-        if scaled:
-            nums = [F.lit(0.5) if lo == hi else (n - F.lit(lo)) / F.lit(hi - lo)
-                    for n, lo, hi in zip(numeric_features(), self.mins, self.maxs)]
-        else:
-            nums = numeric_features()
-        return staged.withColumn(out, F.concat(F.array(*nums), *blocks)).drop(*idx)
+        """Add the feature vector as ``out``."""
+        indexed = self._with_indexes(df).withColumn(out, F.concat(self._numbers(scaled), *self._blocks()))
+        return indexed.drop(*[f"_idx_{c}" for c in CATEGORY_COLUMNS])
 
     def encode_blocks(self, df: DataFrame, names=("crime_block", "area_block", "sex_block")) -> DataFrame:
-        idx = [f"_idx_{c}" for c in CATEGORY_COLUMNS]
-        staged = df.select("*", *[category_index(F.col(c), self.vocabularies.get(c, [])).alias(i)
-                                  for c, i in zip(CATEGORY_COLUMNS, idx)])
-        for c, i, name in zip(CATEGORY_COLUMNS, idx, names):
-            staged = staged.withColumn(name, block_from_index(F.col(i), len(self.vocabularies.get(c, []))))
-        return staged.drop(*idx)
-
-    def slot_ranges(self) -> list[tuple[int, float, float]]:
-        out = [(i, lo, hi) for i, (lo, hi) in enumerate(zip(self.mins, self.maxs))]
-        for _ in range(self.width - len(NUMERIC_NAMES)):
-            out.append((len(out), 0.0, 1.0))
-        return out
+        indexed = self._with_indexes(df).select("*", *[b.alias(name) for b, name in zip(self._blocks(), names)])
+        return indexed.drop(*[f"_idx_{c}" for c in CATEGORY_COLUMNS])
 
-    # -- persistence ---------------------------------------------------
-    def to_json(self) -> str:
-        return json.dumps({"vocabularies": self.vocabularies, "mins": self.mins, "maxs": self.maxs})
+    def encode_compact(self, df: DataFrame) -> DataFrame:
+        """Add the scaled vector in short: ``numbers``, and as ``slots`` the places of its ones (-1 for none).
 
-    @classmethod
-    def from_json(cls, text: str) -> "FeatureEncoder":
-        d = json.loads(text)
-        return cls(d["vocabularies"], d["mins"], d["maxs"])
+        A row keeps ten values, however large the vocabulary is.
+        """
+        slots, start = [], len(NUMERIC_NAMES)
+        for c in CATEGORY_COLUMNS:
+            last = max(self.sizes.get(c, 0) - 1, 0)
+            index = F.col(f"_idx_{c}")
+            slots.append(F.when(index < last, index + start).otherwise(F.lit(-1)))
+            start += last
+        indexed = self._with_indexes(df).withColumns({"numbers": self._numbers(True), "slots": F.array(*slots)})
+        return indexed.drop(*[f"_idx_{c}" for c in CATEGORY_COLUMNS])
 
+    # -- persistence ---------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1) \
-            .write.mode("errorifexists").parquet(path)
+        state = json.dumps({"sizes": self.sizes, "mins": self.mins, "maxs": self.maxs})
+        spark.createDataFrame([(state,)], "encoder string").coalesce(1).write.mode("errorifexists").parquet(f"{path}/ranges")
+        save_vocabulary(self.vocabulary, f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
-        return cls.from_json(spark.read.parquet(path).first()[0])
+        state = json.loads(spark.read.parquet(f"{path}/ranges").first()[0])
+        return cls(spark.read.schema(VOCABULARY).parquet(f"{path}/vocabulary"), **state)
+
+
+def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
+    """Write a vocabulary to a new folder and return the written table."""
+    vocabulary.write.mode("errorifexists").parquet(path)
+    return vocabulary.sparkSession.read.schema(VOCABULARY).parquet(path)
 
 
 def minmax_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
-    """The scaler state as a table: one row per slot."""
-    rows = [(i, float(lo), float(hi), lo == hi) for i, lo, hi in encoder.slot_ranges()]
-    return spark.createDataFrame(rows, "slot int, min_value double, max_value double, constant boolean")
+    """The scaler state as a table: one row per slot. One-hot slots range from 0 to 1."""
+    numbers = [(i, float(lo), float(hi)) for i, (lo, hi) in enumerate(zip(encoder.mins, encoder.maxs))]
+    ones = spark.range(len(numbers), encoder.width).select(F.col("id").cast("int"), F.lit(0.0), F.lit(1.0))
+    return spark.createDataFrame(numbers, "slot int, min_value double, max_value double").union(ones) \
+        .withColumn("constant", F.col("min_value") == F.col("max_value"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevcast.operators import evaluation as ev
-from sevcast.operators.features import SOURCE_NAMES, FeatureEncoder, category_counts, minmax_table
+from sevcast.operators.features import SOURCE_NAMES, FeatureEncoder, category_counts, minmax_table, save_vocabulary
 from sevcast.operators.incidents import canonical_incidents, complete_incidents, label_of, weight_of
 from sevcast.operators.mlp_training import TrainParams, TrainResult, inference_state, train_network
 from sevcast.operators.model import SeverityModel, registered_path
@@ -26,8 +27,8 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vocabularies of crime type, area and victim sex, indexed by falling frequency."""
-    counts = category_counts(complete_rows(spark, data_dir))
+    """Vocabularies of crime type, area and victim sex, indexed by falling frequency; saved as encoders read them."""
+    counts = save_vocabulary(category_counts(complete_rows(spark, data_dir)), new_work_dir(spark, "vocabulary"))
     names = F.create_map(*[x for k, v in SOURCE_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return counts.select(F.element_at(names, F.col("column_name")).alias("column_name"),
                          "category", "rows", "category_index")
@@ -109,38 +110,70 @@ def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_split(spark, data_dir).select("record_no", "exported_at", "label", "split")
 
 
-def _row_key(seed: int):
-    return F.xxhash64(F.lit(seed), F.col("record_no"), F.col("exported_at"))
+METRICS = ("loss", "accuracy", "precision", "recall", "auc")
+HISTORY = "run_id string, epoch int, " + ", ".join(f"{m} double" for m in (*METRICS, *[f"val_{m}" for m in METRICS])) \
+    + ", best_epoch boolean"
 
 
-def train_model(spark: SparkSession, raw: DataFrame, out_dir: str, params: TrainParams = TrainParams()
-                ) -> tuple[SeverityModel, TrainResult, DataFrame]:
-    """Split, fit the encoding on training rows, train, and save model, history and run records.
+@dataclass
+class TrainedRun:
+    """A finished training: its run id and folder, the model, and the split rows it learned from and was tested on."""
 
-    Returns the model, the training result and the checkpointed split rows.
-    """
-    rows = complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id")) \
+    run_id: str
+    out_dir: str
+    model: SeverityModel
+    split: DataFrame
+
+    @property
+    def model_path(self) -> str:
+        return f"{self.out_dir}/model"
+
+
+def labelled_rows(raw: DataFrame) -> DataFrame:
+    """Complete canonical incidents with their label and class weight."""
+    return complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id")) \
         .withColumn("label", label_of("part_code")).withColumn("weight", weight_of("label"))
-    split = stratified_split(rows, seed=params.seed).checkpoint(eager=True)
-    train_rows = split.where(F.col("split") == "train")
+
+
+def fit_model(spark: SparkSession, train_rows: DataFrame, params: TrainParams = TrainParams()) -> tuple[SeverityModel, TrainResult]:
+    """Fit the encoding and the network on labelled rows; a stratified fifth of them validates."""
     enc = FeatureEncoder.fit(train_rows)
-    inner = stratified_split(train_rows, seed=params.seed + 1, split_col="inner")
-    encoded = enc.encode(inner).withColumn("_key", _row_key(params.seed))
-    result = train_network(spark, encoded.where(F.col("inner") == "train"),
-                           encoded.where(F.col("inner") == "test"), enc.width, params)
-    model = SeverityModel(enc, inference_state(result.state))
+    inner = enc.encode_compact(stratified_split(train_rows, seed=params.seed + 1, split_col="inner"))
+    keyed = inner.withColumn("_key", F.xxhash64(F.lit(params.seed), "record_no", "exported_at", "numbers", "slots", "label"))
+    result = train_network(spark, keyed.where(F.col("inner") == "train"), keyed.where(F.col("inner") == "test"), enc.width, params)
+    return SeverityModel(enc, inference_state(result.state)), result
+
+
+def held_out_metrics(spark: SparkSession, model: SeverityModel, rows: DataFrame) -> dict:
+    """Accuracy, precision and recall of class 1 at 0.5, exact ROC AUC and average precision over labelled rows."""
+    scored = model.score(spark, rows).select(F.lit("test").alias(ev.RUN), "label", "score")
+    counts = ev.score_counts(scored).checkpoint(eager=True)
+    running = ev.running_counts(counts)
+    row = (ev.class_counts(counts).join(ev.roc_auc(running), ev.RUN).join(ev.average_precision(running), ev.RUN)).first()
+    if row is None:
+        return {}
+    tp, raised, positives = row["tp"], row["tp"] + row["fp"], row["tp"] + row["fn"]
+    return {"accuracy": (tp + row["tn"]) / row["rows"], "precision": tp / raised if raised else 0.0,
+            "recall": tp / positives if positives else 0.0, "roc_auc": row["roc_auc"], "average_precision": row["average_precision"]}
+
+
+def train_model(spark: SparkSession, raw: DataFrame, out_dir: str, params: TrainParams = TrainParams()) -> TrainedRun:
+    """Split, train and test the network; save the model, the epochs, the run's parameters and its held-out metrics.
+
+    Below ``out_dir``, ``history``, ``runs`` and ``metrics`` are partitioned by run id.
+    """
+    split = stratified_split(labelled_rows(raw), seed=params.seed).checkpoint(eager=True)
+    model, result = fit_model(spark, split.where(F.col("split") == "train"), params)
     model.save(spark, f"{out_dir}/model")
     run_id = uuid.uuid4().hex
-    history = spark.createDataFrame(
-        [(run_id, h["epoch"], float(h["loss"]), float(h["val_loss"]), float(h["val_auc"]), h["epoch"] == result.best_epoch)
-         for h in result.history],
-        "run_id string, epoch int, loss double, val_loss double, val_auc double, best_epoch boolean")
-    history.write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/history")
-    record = {"run_id": run_id, "kept_epoch": result.best_epoch, "stop_epoch": result.stop_epoch,
-              "width": enc.width, **{k: (list(v) if isinstance(v, tuple) else v) for k, v in vars(params).items()}}
-    spark.createDataFrame([(run_id, json.dumps(record))], "run_id string, params string") \
-        .write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/runs")
-    return model, result, split
+    record = {"kept_epoch": result.best_epoch, "stop_epoch": result.stop_epoch, "width": model.width, **asdict(params)}
+    epochs = [{"run_id": run_id, **h, "best_epoch": h["epoch"] == result.best_epoch} for h in result.history]
+    metrics = held_out_metrics(spark, model, split.where(F.col("split") == "test"))
+    for name, rows, schema in (("history", epochs, HISTORY),
+                               ("runs", [(run_id, json.dumps(record))], "run_id string, params string"),
+                               ("metrics", [(run_id, *m) for m in metrics.items()], "run_id string, metric string, value double")):
+        spark.createDataFrame(rows, schema).write.mode("append").partitionBy("run_id").parquet(f"{out_dir}/{name}")
+    return TrainedRun(run_id, out_dir, model, split)
 
 
 def split_quality(spark: SparkSession, model: SeverityModel, split: DataFrame) -> DataFrame:
@@ -156,42 +189,60 @@ def split_quality(spark: SparkSession, model: SeverityModel, split: DataFrame) -
 _TRAINED: dict = {}
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: TrainParams = TrainParams()):
-    """Train once per session and data folder; later calls reuse the saved model."""
-    key = (spark.sparkContext.applicationId, data_dir, repr(params))
+def trained_run(spark: SparkSession, data_dir: str) -> TrainedRun:
+    """The session's training run over a data folder; the jobs that report on it share one."""
+    key = (spark.sparkContext.applicationId, data_dir)
     if key not in _TRAINED:
         ensure_utc(spark)
-        out_dir = new_work_dir(spark, "severity_model")
-        model, result, split = train_model(spark, read_table(spark, data_dir, "incident_records"), out_dir, params)
-        _TRAINED[key] = (out_dir, result, split)
+        _TRAINED[key] = train_model(spark, read_table(spark, data_dir, "incident_records"), new_work_dir(spark, "severity_model"))
     return _TRAINED[key]
 
 
 def train_severity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the class-weighted network with a stratified hold-out; quality per split."""
-    out_dir, _, split = trained_model(spark, data_dir)
-    model = SeverityModel.load(spark, f"{out_dir}/model")
-    return split_quality(spark, model, split)
+    run = trained_run(spark, data_dir)
+    return split_quality(spark, SeverityModel.load(spark, run.model_path), run.split)
 
 
 def train_severity_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-epoch history of the network training: loss, validation loss and AUC, best epoch."""
-    out_dir, _, _ = trained_model(spark, data_dir)
-    return spark.read.parquet(f"{out_dir}/history").drop("run_id")
+    history = spark.read.schema(HISTORY).parquet(f"{trained_run(spark, data_dir).out_dir}/history")
+    return history.select("epoch", "loss", "val_loss", "val_auc", "best_epoch")
+
+
+MODEL_NAME = "incident_severity_mlp"
+
+
+def register_model(versions: DataFrame, run: TrainedRun, path: str, name: str = MODEL_NAME) -> int:
+    """Write the registry to a new folder with the run's model added as the next version, in production."""
+    version = (versions.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0) + 1
+    entry = versions.sparkSession.createDataFrame([(name, version, "Production", run.run_id, run.model_path)],
+                                                  "name string, version int, stage string, run_id string, source string")
+    versions.unionByName(entry.withColumn("created_at", F.current_timestamp())).write.mode("errorifexists").parquet(path)
+    return version
+
+
+def release_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the trained network: register it, load it by name and stage, and compare its test metrics with the logged ones."""
+    run = trained_run(spark, data_dir)
+    registry = new_work_dir(spark, "registry")
+    version = register_model(read_table(spark, data_dir, "model_versions"), run, registry)
+    loaded = SeverityModel.load(spark, registered_path(spark.read.parquet(registry), MODEL_NAME))
+    again = held_out_metrics(spark, loaded, run.split.where(F.col("split") == "test"))
+    logged = spark.read.parquet(f"{run.out_dir}/metrics").where(F.col("run_id") == run.run_id)
+    reloaded = spark.createDataFrame(list(again.items()), "metric string, reloaded double")
+    return logged.join(reloaded, "metric").select("metric", F.lit(version).alias("version"), F.col("value").alias("logged"), "reloaded")
 
 
 def load_model(spark: SparkSession, data_dir: str, path: str | None = None, name: str | None = None,
                stage: str = "Production") -> SeverityModel:
     """Load a saved model by its path, or by name and stage from the ``model_versions`` registry.
 
-    A chosen model that is missing raises an error. Only where none is chosen, the session's own model is
-    used, which is trained on first use.
+    A model that is missing or not named raises an error; none is trained in its place.
     """
-    if path is None and name is not None:
-        path = registered_path(read_table(spark, data_dir, "model_versions"), name, stage)
-    if path is None:
-        path = f"{trained_model(spark, data_dir)[0]}/model"
-    return SeverityModel.load(spark, path)
+    if path is None and name is None:
+        raise ValueError("choose a saved severity model by path, or by name and stage")
+    return SeverityModel.load(spark, path or registered_path(read_table(spark, data_dir, "model_versions"), name, stage))
 
 
 def score_incidents(spark: SparkSession, model: SeverityModel, raw: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sevcast.operators import network as nn
-from sevcast.operators.features import FeatureEncoder, category_counts, one_hot_block
-from sevcast.operators.mlp_training import TrainParams, evaluate_state, train_network
+from sevcast.operators.features import FeatureEncoder, category_counts
+from sevcast.operators.mlp_training import TrainParams, train_network
 from sevcast.operators.sampling import largest_remainder_quotas, stratified_split, holdout_size
 from sevcast.plans import modeling
 from tests.conftest import assert_same_as_sql, duckdb_rows
@@ -24,19 +24,38 @@ def test_vocabulary_and_blocks(spark):
     counts = {(r.column_name, r.category): r.category_index for r in category_counts(df).collect()}
     assert [c for (col, c), i in sorted(counts.items(), key=lambda kv: kv[1]) if col == "crime_type"] == \
         ["vehicle", "assault", "burglary"]
-    vocab = {"crime_type": ["vehicle", "assault", "burglary"], "area_name": ["Central", "Harbor"],
-             "victim_sex": ["F", "M", "X"]}
+    enc = FeatureEncoder.of(spark, {"crime_type": ["vehicle", "assault", "burglary"], "area_name": ["Central", "Harbor"],
+                                    "victim_sex": ["F", "M", "X"]}, [], [])
     age = (F.col("victim_age") - 20) / 40
-    vec = F.concat(F.array(age), *[one_hot_block(F.col(c), vocab[c]) for c in vocab])
-    got = [list(r[0]) for r in df.select(vec).collect()]
+    blocks = enc.encode_blocks(df.withColumn("at", F.monotonically_increasing_id())).orderBy("at")
+    got = [list(r[0]) for r in blocks.select(F.concat(F.array(age), "crime_block", "area_block", "sex_block")).collect()]
     assert got == [[0.25, 1, 0, 1, 0, 1], [0, 1, 0, 0, 1, 0], [1, 0, 0, 1, 1, 0], [0.5, 0, 1, 1, 0, 0]]
-    unseen = spark.createDataFrame([("arson",), (None,)], "crime_type string")
-    assert [list(r[0]) for r in unseen.select(one_hot_block(F.col("crime_type"), vocab["crime_type"])).collect()] \
-        == [[0.0, 0.0], [0.0, 0.0]]
+    unseen = spark.createDataFrame([("arson", "?", "?"), (None, None, None)], "crime_type string, area_name string, victim_sex string")
+    assert [list(r[0]) for r in enc.encode_blocks(unseen).select("crime_block").collect()] == [[0.0, 0.0], [0.0, 0.0]]
+
+
+def test_vocabulary_of_any_size(spark):
+    many = 120_000
+    rows = spark.range(many).select(
+        F.format_string("%07d", "id").alias("crime_type"), F.lit("x").alias("area_name"), F.lit("M").alias("victim_sex"),
+        *[F.lit("2024-01-01").cast("timestamp").alias(c) for c in ("reported_at", "occurred_at")],
+        *[F.lit(1).alias(c) for c in ("time_hhmm", "victim_age", "lat", "lon")])
+    enc = FeatureEncoder.fit(rows)
+    assert enc.width == 7 + many - 1
+    slots = {r.crime_type: r.slots for r in enc.encode_compact(rows.where("id % 1000 = 0 or id = 119999")).collect()}
+    assert slots["0005000"] == [7 + 5000, -1, -1] and slots["0119999"] == [-1, -1, -1]
+
+
+def test_compact_rows_equal_full_vectors(spark, sf0001):
+    rows = modeling.complete_rows(spark, sf0001)
+    enc = FeatureEncoder.fit(rows)
+    both = enc.encode_compact(enc.encode(rows)).select("features", "numbers", "slots").toPandas()
+    compact = nn.CompactRows(np.vstack(both["numbers"]), np.vstack(both["slots"]), enc.width)
+    assert np.array_equal(compact[np.arange(len(both))], np.vstack(both["features"]).astype(np.float32))
 
 
 def test_constant_slot_and_no_clipping(spark):
-    enc = FeatureEncoder({"crime_type": ["a", "b"], "area_name": ["x"], "victim_sex": ["M", "F"]},
+    enc = FeatureEncoder.of(spark, {"crime_type": ["a", "b"], "area_name": ["x"], "victim_sex": ["M", "F"]},
                          [0.0, 0.0, 10.0, 100.0, 1.0, 1.0, 1.0], [10.0, 10.0, 20.0, 200.0, 2.0, 1.0, 3.0])
     assert enc.width == 7 + 1 + 0 + 1
     row = spark.createDataFrame(
@@ -45,7 +64,7 @@ def test_constant_slot_and_no_clipping(spark):
         "area_name string, victim_sex string, lat double, lon double") \
         .withColumn("reported_at", F.col("reported_at").cast("timestamp")) \
         .withColumn("occurred_at", F.col("occurred_at").cast("timestamp"))
-    got = row.select(enc.scaled_features()).first()[0]
+    got = enc.encode(row).select("features").first()[0]
     assert got[0] == pytest.approx(2.0)      # above the fitted maximum: not clipped
     assert got[5] == 0.5                      # constant slot
     assert got[7:] == [0.0, 1.0]
@@ -119,7 +138,7 @@ def test_gradient_matches_numerical():
 
     def loss_of(s):
         s2 = {k: v.copy() for k, v in s.items()}
-        return nn._step(s2, x.astype(np.float64), y, w, 0.0, np.random.default_rng(5), dropout=(0.0, 0.0))
+        return nn._step(s2, x.astype(np.float64), y, w, 0.0, np.random.default_rng(5), dropout=(0.0, 0.0))[0]
 
     base = {k: v.copy() for k, v in state.items()}
     eps = 1e-6
@@ -143,7 +162,7 @@ def test_gradient_matches_numerical():
 def test_training_is_repeatable_and_saves(spark, sf0001):
     rows = modeling.complete_rows(spark, sf0001).withColumn("label", F.when(F.col("part_code") == 1, 0).otherwise(1))
     enc = FeatureEncoder.fit(rows)
-    data = (rows.withColumn("features", enc.scaled_features())
+    data = (enc.encode_compact(rows)
             .withColumn("weight", F.when(F.col("label") == 1, 2.0).otherwise(1.0))
             .withColumn("_key", F.xxhash64("record_no", "exported_at")))
     params = TrainParams(max_epochs=2, hidden=(16, 8, 4), learning_rate=1e-3, shard_rows=400)
@@ -163,7 +182,15 @@ def test_classifier_quality_law(spark, sf0001):
     assert sum(h.best_epoch for h in history) == 1
     best = [h for h in history if h.best_epoch][0]
     assert best.val_loss == min(h.val_loss for h in history)
-    scores = modeling.score_incident_table(spark, sf0001)
+    run = modeling.trained_run(spark, sf0001)
+    epochs = spark.read.parquet(f"{run.out_dir}/history").toPandas()
+    assert all(epochs[f"{part}{m}"].notna().all() for part in ("", "val_") for m in modeling.METRICS)
+    assert epochs["auc"].iloc[-1] > 0.7 and epochs["accuracy"].between(0, 1).all()
+    released = modeling.release_severity_model(spark, sf0001).collect()
+    assert {r.metric for r in released} == {"accuracy", "precision", "recall", "roc_auc", "average_precision"}
+    assert all(r.logged == pytest.approx(r.reloaded, abs=1e-9) and 0 <= r.logged <= 1 for r in released)
+    assert [r.logged for r in released if r.metric == "roc_auc"] == [pytest.approx(out["test"].roc_auc)]
+    scores = modeling.score_incident_table(spark, sf0001, path=run.model_path)
     assert scores.where("score < 0 or score > 1 or score is null").count() == 0
 
 

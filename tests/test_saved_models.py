@@ -13,7 +13,7 @@ from sevcast.session import new_work_dir
 def no_training(monkeypatch):
     def refuse(*args, **kwargs):
         raise AssertionError("a scoring job started a training")
-    monkeypatch.setattr(modeling, "trained_model", refuse)
+    monkeypatch.setattr(modeling, "train_model", refuse)
 
 
 def test_scores_with_the_model_at_a_path(spark, sf0001, no_training):
@@ -29,6 +29,8 @@ def test_scores_with_the_model_at_a_path(spark, sf0001, no_training):
 def test_missing_models_give_clear_errors(spark, sf0001, no_training):
     with pytest.raises(FileNotFoundError, match="no saved severity model"):
         modeling.score_incident_table(spark, sf0001, path="/no/such/model")
+    with pytest.raises(ValueError, match="choose a saved severity model"):
+        modeling.score_incident_table(spark, sf0001)
     with pytest.raises(LookupError, match="no version of unknown"):
         modeling.score_incident_table(spark, sf0001, name="unknown")
 

@@ -87,7 +87,7 @@ def test_report_scoring_restart_and_batch_parity(spark, sf001):
     from sevcast.operators.model import SeverityModel
     from sevcast.operators.reports import validate_reports
     from sevcast.streaming import report_scoring as scoring
-    enc = FeatureEncoder({"crime_type": ["a", "b"], "area_name": ["x", "y"], "victim_sex": ["M", "F"]},
+    enc = FeatureEncoder.of(spark, {"crime_type": ["a", "b"], "area_name": ["x", "y"], "victim_sex": ["M", "F"]},
                          [0.0] * 7, [2e9, 2e9, 100.0, 2400.0, 24.0, 90.0, 180.0])
     state = nn.init_state(enc.width, hidden=(4, 4, 2), seed=1)
     model = SeverityModel(enc, {k: v for k, v in state.items() if ":" not in k and k != "t"})
