@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sevcast.operators import evaluation as ev
+from sevcast.operators import importance
 from sevcast.operators.features import SOURCE_NAMES, FeatureEncoder, category_counts, minmax_table, save_vocabulary
 from sevcast.operators.incidents import canonical_incidents, complete_incidents, label_of, weight_of
 from sevcast.operators.mlp_training import TrainParams, TrainResult, inference_state, train_network
@@ -234,6 +237,35 @@ def release_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.join(reloaded, "metric").select("metric", F.lit(version).alias("version"), F.col("value").alias("logged"), "reloaded")
 
 
+def input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the trained model relies on each incident field, measured on its test rows."""
+    run = trained_run(spark, data_dir)
+    return importance.input_importance(spark, SeverityModel.load(spark, run.model_path), run.split.where(F.col("split") == "test"))
+
+
+def backtest(spark: SparkSession, rows: DataFrame, params: TrainParams = TrainParams(), at_once: int = 4) -> DataFrame:
+    """Test a network per year on that year's reports, trained on all earlier years; ``at_once`` trainings share the cluster."""
+    dated = rows.withColumn("year", F.year("reported_at")).checkpoint(eager=True)
+    years = [tuple(r) for r in dated.groupBy("year").agg(F.count("*"), F.sum("label")).orderBy("year").collect()]
+
+    def test(year: int) -> float | None:
+        model, _ = fit_model(spark, dated.where(F.col("year") < year), params)
+        scored = model.score(spark, dated.where(F.col("year") == year)).select(F.lit("year").alias(ev.RUN), "label", "score")
+        return ev.roc_auc(ev.running_counts(ev.score_counts(scored))).first()["roc_auc"]
+
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        quality = list(pool.map(test, [year for year, _, _ in years[1:]]))
+    earlier = accumulate(n for _, n, _ in years)
+    tested = [(year, before, n, positives, auc) for (year, n, positives), before, auc in zip(years[1:], earlier, quality)]
+    return spark.createDataFrame(tested, "year int, train_rows bigint, test_rows bigint, positives bigint, roc_auc double")
+
+
+def backtest_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the network year by year, on incidents reported after its training data."""
+    ensure_utc(spark)
+    return backtest(spark, labelled_rows(read_table(spark, data_dir, "incident_records")))
+
+
 def load_model(spark: SparkSession, data_dir: str, path: str | None = None, name: str | None = None,
                stage: str = "Production") -> SeverityModel:
     """Load a saved model by its path, or by name and stage from the ``model_versions`` registry.

@@ -81,6 +81,13 @@ def score_json_requests(spark: SparkSession, data_dir: str, **choice: str) -> Da
     return answer_requests(spark, model, read_table(spark, data_dir, "score_requests"))
 
 
+def score_endpoint_requests(spark: SparkSession, data_dir: str, **choice: str) -> DataFrame:
+    """Answer requests built from scaled feature vectors; those of the chosen model's width get a class per row."""
+    ensure_utc(spark)
+    model = load_model(spark, data_dir, **choice)
+    return answer_requests(spark, model, read_table(spark, data_dir, "endpoint_requests"))
+
+
 def form_errors() -> Column:
     age, t, h, sex = F.col("vict_age"), F.col("time_occ"), F.col("hour_occ"), F.col("vict_sex")
     return F.array_compact(F.array(

@@ -113,6 +113,7 @@ SCHEMAS = {
     "metric_log": METRIC_LOG,
     "model_versions": MODEL_VERSIONS,
     "score_requests": SCORE_REQUESTS,
+    "endpoint_requests": SCORE_REQUESTS,
     "form_entries": FORM_ENTRIES,
     "prediction_writes": PREDICTION_WRITES,
 }

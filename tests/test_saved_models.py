@@ -1,12 +1,18 @@
 """Scoring jobs load the model they are told to, and never train in its place."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sevcast.operators import network as nn
 from sevcast.operators.features import FeatureEncoder
 from sevcast.operators.model import SeverityModel, registered_path
 from sevcast.plans import modeling, serving, streams
+from sevcast.operators.importance import INPUTS, input_importance
+from sevcast.operators.mlp_training import TrainParams
+from sevcast.operators.sampling import with_positions
 from sevcast.session import new_work_dir
+from sevcast.sources.tables import read_table
+from sevcast.streaming.report_scoring import rescore_missed
 
 
 @pytest.fixture
@@ -45,3 +51,49 @@ def test_greatest_version_of_the_stage_is_chosen(spark):
 
 def test_dead_letters_need_no_model(spark, sf0001, no_training):
     assert streams.dead_letter_reports(spark, sf0001).where("size(reasons) = 0").count() == 0
+
+
+def untrained_model(rows):
+    encoder = FeatureEncoder.fit(rows)
+    return SeverityModel(encoder, nn.init_state(encoder.width, (64, 32, 16), 1))
+
+
+def test_missed_reports_are_published_once(spark, sf0001):
+    model = untrained_model(modeling.complete_rows(spark, sf0001))
+    reports, writes = (read_table(spark, sf0001, t) for t in ("report_messages", "prediction_writes"))
+    out = new_work_dir(spark, "rescored")
+    found = {(r.topic, r.partition, r.offset) for r in rescore_missed(spark, model, reports, writes, out).collect()}
+    answered = {(r.topic, r.partition, r.offset) for r in writes.where("written_at is not null").collect()}
+    accepted = {(r.topic, r.partition, r.offset) for r in
+                streams.scoring.validate_reports(reports, keep=("topic",)).where("accepted").collect()}
+    assert found == accepted - answered and found
+    assert spark.read.parquet(f"{out}/published").where("value like '%severity%'").count() == len(found)
+    logged = writes.unionByName(spark.read.parquet(f"{out}/writes"))
+    assert rescore_missed(spark, model, reports, logged, new_work_dir(spark, "again")).count() == 0
+
+
+def test_positions_are_gapless(spark):
+    rows = spark.range(500).unionByName(spark.range(20))
+    placed = with_positions(rows, "place", F.xxhash64("id"), buckets=7).collect()
+    assert sorted(r.place for r in placed) == list(range(520))
+
+
+def test_scrambling_an_ignored_input_changes_nothing(spark, sf0001):
+    rows = modeling.labelled_rows(read_table(spark, sf0001, "incident_records"))
+    model = untrained_model(rows)
+    model.network["W1"][:5] = 0  # both dates, age and time of day have no weight
+    got = {r.input: r for r in input_importance(spark, model, rows).collect()}
+    assert set(got) == set(INPUTS)
+    for name, r in got.items():
+        ignored = name in ("date_rptd", "date_occ", "time_occ", "vict_age")
+        assert (r.auc_drop == pytest.approx(0, abs=1e-12)) == ignored, name
+
+
+def test_backtest_learns_from_earlier_years_only(spark, sf0001, monkeypatch):
+    rows = modeling.labelled_rows(read_table(spark, sf0001, "incident_records")).where("year(reported_at) >= 2023")
+    learned, fit = [], modeling.fit_model
+    monkeypatch.setattr(modeling, "fit_model", lambda s, train, p: learned.append(train.agg(F.max("year")).first()[0]) or fit(s, train, p))
+    got = modeling.backtest(spark, rows, TrainParams(max_epochs=1, hidden=(8, 4, 2))).orderBy("year").collect()
+    assert [r.year for r in got] == [2024, 2025] and sorted(learned) == [2023, 2024]
+    assert got[1].train_rows == got[0].train_rows + got[0].test_rows
+    assert sum(r.test_rows for r in got) + got[0].train_rows == rows.count()
