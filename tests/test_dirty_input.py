@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -13,8 +13,10 @@ from sevcast.operators import evaluation, network
 from sevcast.operators.incidents import upsert_latest
 from sevcast.operators.predictions import distinct_predictions, heatmap
 from sevcast.session import new_work_dir
-from sevcast.streaming.predictions import archive_batch, read_archive
+from sevcast.sources.tables import TOPIC_MESSAGES
+from sevcast.streaming.predictions import archive_batch, closed_and_open, hourly_batch, read_archive, start_hourly
 from sevcast.streaming.report_scoring import OUTPUTS, read_output
+from sevcast.streaming.sources import read_topic
 
 MESSAGE = "value binary, timestamp timestamp, partition int, offset bigint"
 
@@ -86,3 +88,20 @@ def test_single_last_row_trains_and_bad_features_stop_training():
     x[2, 1] = np.nan
     with pytest.raises(ValueError, match="not finite"):
         network.train_epoch(state, x, y, np.ones(9), 1e-3, 4, 1)
+
+
+def test_a_message_dated_ahead_closes_no_window(spark):
+    start, folder = datetime(2025, 1, 5, 10), new_work_dir(spark, "topic")
+    epoch = int((start - datetime(1970, 1, 1)).total_seconds())
+    for i in range(12):
+        # Every hour one message on time and one from the first hour, which is late in the end; the second hour adds one dated a day ahead.
+        times = [3600 * i + 60, 60 * min(i, 60)] + [86_400] * (i == 1)
+        rows = [(None, prediction(str(epoch + t)), "t", 0, 10 * i + n, start + timedelta(hours=i, minutes=5), 0) for n, t in enumerate(times)]
+        spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+    sink = new_work_dir(spark, "trends")
+    start_hourly(read_topic(spark, folder, max_files_per_trigger=1), ["crime_type"], sink, new_work_dir(spark, "checkpoint"))
+    closed = {r.window_start: r.reports for r in spark.read.parquet(sink).where("not ahead").collect()}
+    assert len(closed) >= 6 and closed[start + timedelta(hours=4)] == 1
+    expected = hourly_batch(spark.read.parquet(folder), ["crime_type"])
+    got = closed_and_open(spark, sink, expected, ["crime_type"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) and got.count() == 13
