@@ -3,6 +3,7 @@
     python -m sevcast list
     python -m sevcast run evaluate_scored_runs /data/tables --output /data/out/evaluation
     python -m sevcast run severity_heatmap /data/tables --show 20
+    python -m sevcast run score_incident_table /data/tables --model /models/severity
 
 Without ``--output`` the result is printed; with it, written as Parquet.
 """
@@ -44,6 +45,9 @@ def main(argv=None) -> None:
     run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, for example local[8]")
+    run.add_argument("--model", help="saved model of a scoring job, by its path")
+    run.add_argument("--model-name", help="saved model of a scoring job, by its registered name")
+    run.add_argument("--stage", help="stage of the registered model (Production if not given)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -52,8 +56,12 @@ def main(argv=None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m sevcast list'")
+    given = {"path": args.model, "name": args.model_name, "stage": args.stage}
+    choice = {k: v for k, v in given.items() if v is not None}
+    if choice and "choice" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} takes no saved model")
     spark = build_session(f"sevcast-{args.job}", master=args.master)
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **choice)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
