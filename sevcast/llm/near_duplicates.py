@@ -93,7 +93,8 @@ def spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            near = np.bitwise_count(rest ^ at) <= max_bits
+            # Of signed numbers, bitwise_count counts the bits of the absolute value.
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= max_bits
             if near.any():
                 links += [(int(at), int(x)) for x in rest[near]]
                 reached += list(rest[near])
