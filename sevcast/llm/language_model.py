@@ -53,11 +53,11 @@ def by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.astype(np.uint32).tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(values.astype(np.uint64).tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, decompressed_size=4 * n, codec="zstd", asbytes=True), np.uint32)
+    return np.frombuffer(pa.decompress(data, decompressed_size=8 * n, codec="zstd", asbytes=True), np.uint64)
 
 
 def count_block(buckets: int) -> Callable[[pa.Table], pa.Table]:

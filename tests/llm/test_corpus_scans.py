@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from sevcast.llm import language_model, personal_data, secrets
 
 DOCS = "doc_id bigint, text string"
@@ -88,6 +91,15 @@ def test_scores_match_plain_counts(spark):
             assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, model, rel_tol=1e-9)
 
 
+def test_counts_beyond_32_bits_add_up():
+    keys = np.array([3, 8], np.uint64)
+    rows = pa.table({"bucket": [0, 0], "block": [0, 1], "kind": [0, 0], "keys": [keys.tobytes()] * 2,
+                     "counts": [language_model.packed(np.array([2_500_000_000, 1]))] * 2})
+    got = language_model.sum_bucket(rows).to_pylist()
+    assert [language_model.unpacked(r["sums"], 2).tolist() for r in got] == [[5_000_000_000, 2]] * 2
+    assert got[0]["tokens"] == 5_000_000_002
+
+
 def test_no_documents_no_scores(spark):
     docs = spark.createDataFrame([], DOCS)
     assert language_model.score_texts(docs, docs["doc_id"] > 0).count() == 0
