@@ -4,8 +4,8 @@ Each source's target size is a multiple of what it has. A document is taken as o
 of that multiple, and once more with the remaining fraction as its probability. The cube method decides
 those fractions: it moves the probabilities of three documents at a time along the direction that
 keeps both their expected number and their expected size, until one of them reaches 0 or 1. Blocks
-of documents are decided side by side; the at most two documents that each block leaves open meet in
-fewer blocks, until one small landing problem per source is left.
+of documents are decided side by side; the at most two documents that each block leaves open, and some shorter ones
+held back to balance them, meet in fewer blocks, until one small landing problem per source is left.
 """
 
 from __future__ import annotations
@@ -52,11 +52,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
         F.least(limit.cast("double"), F.col("final") * F.col("weight")).alias("target"))
 
 
-def land(sizes: list[float], expected: list[float], chances: list[float], most_changes: int = 8) -> list[float]:
+def land(sizes: list[float], expected: list[float], chances: list[float]) -> list[float]:
     """Decide the last open documents so that the taken size stays nearest to what was expected.
 
-    Where even the best decision misses, a few documents already decided are turned over, each one the
-    document that brings the taken size closest. ``expected`` are the chances before any was moved.
+    Where even the best decision misses, documents already decided are turned over, each one the
+    document that brings the taken size closest, until none brings it closer. ``expected`` are the chances before any was moved.
     """
     opened = [i for i, p in enumerate(chances) if 0 < p < 1]
     missing = sum(s * (p - q) for s, p, q in zip(sizes, expected, chances))
@@ -66,7 +66,7 @@ def land(sizes: list[float], expected: list[float], chances: list[float], most_c
         missing -= sizes[i] * (taken - chances[i])
         chances[i] = taken
     free = [i for i, p in enumerate(expected) if SURE < p < 1 - SURE]
-    for _ in range(most_changes if free else 0):
+    while free:
         after = lambda i: abs(missing - sizes[i] * (1 - 2 * chances[i]))
         i = min(free, key=lambda i: (after(i), i))
         if after(i) >= abs(missing):
@@ -76,14 +76,18 @@ def land(sizes: list[float], expected: list[float], chances: list[float], most_c
     return chances
 
 
-def move_chances(sizes: list[float], chances: list[float], seed: int, last: bool) -> list[float]:
+def move_chances(sizes: list[float], chances: list[float], seed: int, last: bool, held: int = 0) -> list[float]:
     """Move probabilities to 0 or 1, keeping their sum and their expected size; at most two stay open.
 
     Larger documents are decided first, so that what stays open is small. With ``last`` those are
-    decided too.
+    decided too; otherwise up to ``held`` documents of the shorter half keep their probability.
     """
     draw, expected, chances = random.Random(seed), chances, list(chances)
     order = sorted((i for i, p in enumerate(chances) if SURE < p < 1 - SURE), key=lambda i: (-sizes[i], i))
+    if held and not last:
+        shorter = order[len(order) // 2:]
+        kept = set(shorter[::-(-len(shorter) // held) or 1])
+        order = [i for i in order if i not in kept]
     active: list[int] = []
     for i in [*order, None]:
         if i is not None:
@@ -103,11 +107,12 @@ def move_chances(sizes: list[float], chances: list[float], seed: int, last: bool
     return land(sizes, expected, chances) if last else chances
 
 
-def decide_block(last: bool):
+def decide_block(held: int):
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "tie"], ascending=[False, True], kind="stable")
         seed = int(rows["tie"].iloc[0]) ^ len(rows)
-        return rows.assign(chance=move_chances(rows["size"].tolist(), rows["chance"].tolist(), seed, last))
+        last = rows["blocks"].iloc[0] == 1
+        return rows.assign(chance=move_chances(rows["size"].tolist(), rows["chance"].tolist(), seed, last, held))
 
     return decide
 
@@ -127,18 +132,19 @@ def mix_sources(docs: DataFrame, ids: list[str]) -> DataFrame:
         F.greatest(rate - F.floor(rate + SURE), F.lit(0.0)).alias("chance"))
     blocks = F.ceil(F.col("source_rows") / BLOCK_ROWS)
     most = targets.agg(F.max("source_rows")).first()[0] or 0
+    most_blocks, held = -(-most // BLOCK_ROWS), BLOCK_ROWS // 32
     decided, pending = [], rated.withColumn("blocks", blocks)
     while True:
-        last = most <= BLOCK_ROWS
         keyed = pending.withColumn("block", F.pmod(F.xxhash64("tie", F.lit("block")), F.col("blocks")))
-        done = keyed.groupBy("place", "block").applyInPandas(decide_block(last), keyed.schema).checkpoint()
+        done = keyed.groupBy("place", "block").applyInPandas(decide_block(held), keyed.schema).checkpoint()
         open_row = (F.col("chance") > 0) & (F.col("chance") < 1)
         decided.append(done.where(~open_row))
-        if last:
+        # A source in one block is decided wholly.
+        if most_blocks <= 1:
             break
-        # Every block leaves two documents open at most.
-        most = 2 * -(-most // BLOCK_ROWS)
-        pending = done.where(open_row).drop("block").withColumn("blocks", F.ceil(F.col("blocks") * 2 / BLOCK_ROWS))
+        # Every other block leaves two documents open at most, besides those held back.
+        most_blocks = -(-most_blocks * (2 + held) // BLOCK_ROWS)
+        pending = done.where(open_row).drop("block").withColumn("blocks", F.ceil(F.col("blocks") * (2 + held) / BLOCK_ROWS))
     every = decided[0]
     for more in decided[1:]:
         every = every.unionByName(more)

@@ -50,6 +50,19 @@ def test_mix_meets_targets(spark, monkeypatch, block_rows, most_missing):
     assert sorted((r.doc_id, r.copies) for r in got) == sorted((r.doc_id, r.copies) for r in again)
 
 
+def test_long_document_is_balanced_beside_a_large_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 200)
+    rng = random.Random(3)
+    text = lambda n: " ".join("w" * n)
+    rows = [(i, text(rng.randrange(50, 150)), "a" if i < 100 else "b") for i in range(700)]
+    rows += [(1000, text(20_000), "a"), (1001, text(5000), "b")]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), ["doc_id"]).collect()
+    source = {i: s for i, _, s in rows}
+    for own in ("a", "b"):
+        taken = sum(r["size"] * r.copies for r in got if source[r.doc_id] == own)
+        assert abs(taken - next(r.target for r in got if source[r.doc_id] == own)) <= 50
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix_sources(spark.createDataFrame([], DOCS), ["doc_id"]).count() == 0
     assert mixing.mix_sources(spark.createDataFrame([(1, None, "a")], DOCS), ["doc_id"]).first().copies == 0
