@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sevcast.llm import chat, decontamination, language_model, mixing, near_duplicates, personal_data, quality, secrets, sharding
+from sevcast.llm import (chat, decontamination, language_model, mixing, near_duplicates, personal_data, phrases, quality, repeated_passages,
+                         search, secrets, sharding)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,20 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal conversations as chat-formatted training text."""
     return chat.render_conversations(read(spark, data_dir, "conversations"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in every language."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.search_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def repeat_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those that repeat passages of earlier documents, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, r: total + r["end"] - r["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), "repeats")
