@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sevcast.llm.text import text_slices
-from sevcast.llm.tokens import BLOCK_BYTES, block_count, by_bucket, byte_table, mixed, packed, split_words, unpacked, word_hashes
+from sevcast.llm.tokens import block_count, by_bucket, byte_table, mixed, packed, split_words, unpacked, word_hashes
 
 # Pieces end at punctuation and line ends; words within them at blanks.
 PIECES = byte_table(b" \t", b".,;:!?\n\x0b\x0c\r")
 UNKNOWN_LANGUAGE = "und"
-COUNTS = "lang string, phrase string, words int, n bigint"
+COUNTS = "lang string, phrase string, n bigint"
+# Text indexed at once. Its phrases take about twenty times as much memory.
+SHARD_BYTES = 1 << 23
 
 
 def phrase_counts(words: np.ndarray, most_words: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
@@ -52,39 +54,33 @@ def phrase_counts(words: np.ndarray, most_words: int) -> Iterator[tuple[list[np.
         phrase = [first[new], *(w[extended[new]] for w in phrase)]
 
 
-def count_texts(lang: str, texts: pa.Array, most_words: int, buckets: int) -> Iterator[tuple[int, pa.Table]]:
-    """Phrase counts of one language's texts by bucket; the empty phrase counts all words."""
+def count_texts(texts: pa.Array, most_words: int, buckets: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of one language's texts by bucket: the bytes of each phrase, all their bytes, and counts. The empty phrase counts all words."""
     found = split_words(texts, PIECES)
     if not len(found.codes):
         return
+    yield 0, np.zeros(1, np.int32), np.zeros(0, np.uint8), np.array([len(found.codes)])
     ends = np.flatnonzero(np.diff(found.pieces, append=-1)) + 1
     hashes = word_hashes(found.known)
-    rows = [(pa.array([""]), 0, np.array([len(found.codes)]), np.zeros(1, np.uint64))]
     for phrase, counts in phrase_counts(np.insert(found.codes + 1, ends, 0), most_words):
         spread = np.zeros(len(counts), np.uint64)
         for w in phrase:
             spread = mixed(spread + hashes[w - 1])
-        texts_of = [found.known.take(pa.array(w - 1)) for w in phrase]
-        joined = texts_of[0] if len(phrase) == 1 else pc.binary_join_element_wise(*texts_of, pa.scalar(" ", pa.large_string()))
-        rows.append((joined, len(phrase), counts, spread))
-    for joined, size, counts, spread in rows:
         for bucket, own in by_bucket((spread % np.uint64(buckets)).astype(np.int64)):
-            yield bucket, pa.table({"lang": pa.array([lang] * len(own)).dictionary_encode(), "phrase": joined.take(pa.array(own)).cast(pa.large_string()),
-                                    "words": pa.array(np.full(len(own), size, np.int32)), "n": pa.array(counts[own].astype(np.int64))})
+            words = [found.known.take(pa.array(w[own] - 1)) for w in phrase]
+            joined = words[0] if len(phrase) == 1 else pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string()))
+            yield bucket, pc.binary_length(joined).to_numpy().astype(np.int32), np.frombuffer(joined.buffers()[2], np.uint8), counts[own]
 
 
 def count_shards(most_words: int, buckets: int, shard_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut a task's texts into shards of bounded size and count the phrases of each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_bytes):
-            merged: dict[int, list[pa.Table]] = {}
             for lang in shard["lang"].unique().to_pylist():
-                texts = shard.filter(pc.equal(shard["lang"], lang))["text"]
-                for bucket, table in count_texts(lang, texts.combine_chunks(), most_words, buckets):
-                    merged.setdefault(bucket, []).append(table)
-            for bucket, tables in merged.items():
-                data = packed(pa.concat_tables(tables).unify_dictionaries().combine_chunks())
-                yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([data], pa.binary())], ["bucket", "counts"])
+                texts = shard.filter(pc.equal(shard["lang"], lang))["text"].combine_chunks()
+                rows = [(bucket, lang, packed(*columns)) for bucket, *columns in count_texts(texts, most_words, buckets)]
+                if rows:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary()))], ["bucket", "lang", "counts"])
 
     return count
 
@@ -105,20 +101,21 @@ def shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def add_up(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sum the counts of one bucket over all shards; phrases under ``least`` go, as do none of the word totals."""
+def add_up(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Sum the counts of one language and bucket over all shards. Of the phrases, only those with ``least`` occurrences stay."""
     def add(rows: pa.Table) -> pa.Table:
-        tables = [unpacked(data.as_py()) for data in rows["counts"]]
-        tables = [t.set_column(0, "lang", t["lang"].cast(pa.string())) for t in tables]
-        sums = pa.concat_tables(tables).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
-        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), pc.equal(sums["words"], 0)))
-        return pa.table([sums["lang"], sums["phrase"].cast(pa.string()), sums["words"], sums["n_sum"]], ["lang", "phrase", "words", "n"])
+        lengths, text, counts = (np.concatenate(c) for c in zip(*(unpacked(d.as_py(), np.int32, np.uint8, np.int64) for d in rows["counts"])))
+        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        phrases = pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(offsets), pa.py_buffer(text))
+        sums = pa.table({"phrase": phrases, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter(pc.or_(pc.greater_equal(sums["n_sum"], least), pc.equal(sums["phrase"], "")))
+        return pa.table([pa.array([rows["lang"][0].as_py()] * len(sums), pa.string()), sums["phrase"].cast(pa.string()), sums["n_sum"]], ["lang", "phrase", "n"])
 
     return add
 
 
 def mine_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, absorbed_percent: int = 50, top: int = 2000,
-                 shard_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The ``top`` phrases of each language of ``docs`` (text, lang), by how much more often their parts stand together than apart.
 
     Columns: lang, rank (from 1), phrase, a (its occurrences), l and r (those of its two parts), n (words of the language)
@@ -131,8 +128,9 @@ def mine_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, absorbed
     """
     buckets = block_count(docs, shard_bytes)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    shards_counted = texts.mapInArrow(count_shards(most_words, buckets, shard_bytes), "bucket int, counts binary")
-    counts = shards_counted.groupBy("bucket").applyInArrow(add_up(least), COUNTS).checkpoint()
+    shards_counted = texts.mapInArrow(count_shards(most_words, buckets, shard_bytes), "bucket int, lang string, counts binary")
+    counts = (shards_counted.groupBy("bucket", "lang").applyInArrow(add_up(least), COUNTS)
+              .withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))).checkpoint())
     phrases = counts.where("words > 1")
 
     # Every cut of a phrase, with the counts of both parts. Parts of a frequent phrase are frequent, so none is missing.

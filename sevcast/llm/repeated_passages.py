@@ -24,14 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sevcast.llm.tokens import BLOCK_BYTES, Words, block_count, block_of_row, by_bucket, byte_table, mixed, packed, split_words, unpacked, word_hashes
+from sevcast.llm.tokens import BLOCK_BYTES, Words, block_count, block_of_row, by_bucket, byte_table, mixed, packed, run_hashes, split_words, unpacked, word_hashes
 from sevcast.llm.word_index import WordIndex
 
 WORDS = byte_table(b" \t\n\x0b\x0c\r", lower=False)
 # Words of an anchor: more make chance repeats rarer, and passages shorter.
 ANCHOR = 6
-# An odd number, so that powers of it can be divided out again.
-BASE = 0x9E3779B97F4A7C15
+# What a passage's packed columns hold: key, lowest id, number of words; different words; and all words by their place among those.
+PASSAGES = (np.uint64, np.int64, np.int64, np.uint64, np.int32)
 NO_ID = np.iinfo(np.int64).max
 RESULT = "doc_id bigint, n_words bigint, repeats array<struct<start:int,end:int>>, kept string"
 
@@ -46,12 +46,6 @@ class Passages(NamedTuple):
     doc: np.ndarray
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, np.uint64)
-    factors[:1] = 1
-    return np.cumprod(factors)
-
-
 def cut_passages(words: Words, hashes: np.ndarray, window: int) -> Passages:
     """All passages of several texts; ``hashes`` has one number per word."""
     n = len(hashes) - window + 1
@@ -71,9 +65,8 @@ def cut_passages(words: Words, hashes: np.ndarray, window: int) -> Passages:
     starts = np.flatnonzero(changes & whole)
     ends = np.append(np.flatnonzero(changes | ~whole), n)
     ends = ends[np.searchsorted(ends, starts, side="right")]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, len(hashes)))])
-    keys = (sums[ends + window - 1] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), len(hashes))[starts]
-    return Passages(anchor[starts], mixed(keys + (ends - starts).astype(np.uint64)), starts, ends - starts, doc[starts])
+    keys = run_hashes(hashes, starts, ends + window - 1)
+    return Passages(anchor[starts], keys, starts, ends - starts, doc[starts])
 
 
 def read_block(docs: pa.Table, window: int) -> tuple[Words, np.ndarray, Passages]:
@@ -98,7 +91,7 @@ def ask_anchors(buckets: int, window: int) -> Callable[[pa.Table], pa.Table]:
         ends = np.append(starts[1:], len(order)) - 1
         several = found.doc[order[starts]] != found.doc[order[ends]] if len(order) else np.zeros(0, bool)
         block = docs["block"][0].as_py()
-        return rows_of([(bucket, block, packed(pa.table({"anchor": anchors[own], "several": several[own]})))
+        return rows_of([(bucket, block, packed(anchors[own], several[own]))
                         for bucket, own in by_bucket((anchors % np.uint64(buckets)).astype(np.int64))], ["bucket", "block", "anchors"])
 
     return ask
@@ -106,19 +99,14 @@ def ask_anchors(buckets: int, window: int) -> Callable[[pa.Table], pa.Table]:
 
 def shared_anchors(rows: pa.Table) -> pa.Table:
     """For each block, those of its anchors that occur in several documents."""
-    asked = [unpacked(r.as_py()) for r in rows["anchors"]]
-    own = [t["anchor"].to_numpy() for t in asked]
-    anchors, place = np.unique(np.concatenate(own), return_inverse=True)
-    documents = np.bincount(place, weights=1 + np.concatenate([t["several"].to_numpy() for t in asked]))
+    own, several = zip(*(unpacked(r.as_py(), np.uint64, np.bool_) for r in rows["anchors"]))
+    place = np.unique(np.concatenate(own), return_inverse=True)[1]
+    documents = np.bincount(place, weights=1 + np.concatenate(several))
     parts = np.split(documents[place] > 1, np.cumsum([len(a) for a in own])[:-1])
-    return rows_of([(block.as_py(), packed(pa.table({"anchor": a[shared]})))
+    return rows_of([(block.as_py(), packed(a[shared]))
                     for block, a, shared in zip(rows["block"], own, parts) if shared.any()], ["block", "anchors"])
 
 
-def lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64), values)
-
-
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All numbers from each start on, as many as its size."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -133,8 +121,8 @@ def send_passages(buckets: int, window: int) -> Callable[[pa.Table, pa.Table], p
     def send(docs: pa.Table, shared: pa.Table) -> pa.Table:
         if not len(shared) or not len(docs):
             return rows_of([], ["bucket", "block", "passages"])
-        _, hashes, found = read_block(docs, window)
-        known = np.concatenate([unpacked(r.as_py())["anchor"].to_numpy() for r in shared["anchors"]])
+        words, hashes, found = read_block(docs, window)
+        known = np.concatenate([unpacked(r.as_py(), np.uint64)[0] for r in shared["anchors"]])
         own = np.flatnonzero(np.isin(found.anchors, known))
         ids = doc_ids(docs)[found.doc[own]]
         own = own[np.lexsort((ids, found.keys[own]))]
@@ -143,9 +131,10 @@ def send_passages(buckets: int, window: int) -> Callable[[pa.Table, pa.Table], p
         rows = []
         for bucket, part in by_bucket((found.anchors[own] % np.uint64(buckets)).astype(np.int64)):
             sizes = found.windows[own[part]] + window - 1
-            rows.append((bucket, docs["block"][0].as_py(), packed(pa.table({
-                "key": keys[part], "doc_id": doc_ids(docs)[found.doc[own[part]]],
-                "words": lists(hashes[ranges(found.starts[own[part]], sizes)], sizes)}))))
+            places = ranges(found.starts[own[part]], sizes)
+            first, codes = np.unique(words.codes[places], return_index=True, return_inverse=True)[1:]
+            rows.append((bucket, docs["block"][0].as_py(), packed(
+                keys[part], doc_ids(docs)[found.doc[own[part]]], sizes, hashes[places[first]], codes.astype(np.int32))))
         return rows_of(rows, ["bucket", "block", "passages"])
 
     return send
@@ -154,16 +143,16 @@ def send_passages(buckets: int, window: int) -> Callable[[pa.Table, pa.Table], p
 def match_passages(window: int) -> Callable[[pa.Table], pa.Table]:
     """Index one shard and answer each block: for every window of its passages, the lowest id of all documents that hold it."""
     def match(rows: pa.Table) -> pa.Table:
-        sent = [unpacked(r.as_py()) for r in rows["passages"]]
-        passages = pa.concat_tables(sent)
-        ids = passages["doc_id"].to_numpy()
-        order = np.lexsort((ids, passages["key"].to_numpy()))
-        keys, first = np.unique(passages["key"].to_numpy()[order], return_index=True)
-        texts = passages["words"].take(pa.array(order[first])).combine_chunks()
-        sizes = pc.list_value_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        known, codes = np.unique(texts.flatten().to_numpy(), return_inverse=True)
+        sent = [unpacked(r.as_py(), *PASSAGES) for r in rows["passages"]]
+        all_keys, ids, sizes = (np.concatenate([s[i] for s in sent]) for i in range(3))
+        known, codes = np.unique(np.concatenate([s[3][s[4]] for s in sent]), return_inverse=True)
+        order = np.lexsort((ids, all_keys))
+        keys, first = np.unique(all_keys[order], return_index=True)
+        own = order[first]
+        codes = codes[ranges((np.cumsum(sizes) - sizes)[own], sizes[own])]
+        sizes = sizes[own]
         words = np.insert(codes + 1, np.cumsum(sizes), 0)
-        holder = np.repeat(ids[order[first]], sizes + 1)
+        holder = np.repeat(ids[own], sizes + 1)
 
         windows = sizes - window + 1
         starts = np.cumsum(sizes + 1) - sizes - 1
@@ -171,12 +160,18 @@ def match_passages(window: int) -> Callable[[pa.Table], pa.Table]:
         index = WordIndex(words, len(known) + 1, window)
         matched, low, high = index.match(words, ends, window)
         lowest = holder[ends - 1]
+        # Equal windows share an interval, whose lowest id is found once.
         again = np.flatnonzero((matched == window) & (high - low > 1))
-        held = np.append(holder[index.order], NO_ID)
-        lowest[again] = np.minimum.reduceat(held, np.stack([low[again], high[again]], axis=1).ravel())[::2] if len(again) else 0
-        answers = lists(lowest, windows)
-        return rows_of([(block.as_py(), packed(pa.table({"key": t["key"], "lowest": answers.take(pa.array(np.searchsorted(keys, t["key"].to_numpy())))})))
-                        for block, t in zip(rows["block"], sent)], ["block", "answers"])
+        starts, first, place = np.unique(low[again], return_index=True, return_inverse=True)
+        if len(again):
+            held = np.append(holder[index.order], NO_ID)
+            lowest[again] = np.minimum.reduceat(held, np.stack([starts, high[again][first]], axis=1).ravel())[::2][place]
+        before = np.cumsum(windows) - windows
+        answers = []
+        for block, (asked, *_) in zip(rows["block"], sent):
+            place = np.searchsorted(keys, asked)
+            answers.append((block.as_py(), packed(asked, windows[place], lowest[ranges(before[place], windows[place])])))
+        return rows_of(answers, ["block", "answers"])
 
     return match
 
@@ -186,12 +181,11 @@ def mark_repeats(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         words, _, found = read_block(docs, window)
         repeated = np.zeros(len(words.codes) + 1, np.int64)
         if len(answers):
-            answered = pa.concat_tables([unpacked(r.as_py()) for r in answers["answers"]])
-            order = np.argsort(answered["key"].to_numpy())
-            keys = answered["key"].to_numpy()[order]
-            place = np.minimum(np.searchsorted(keys, found.keys), len(keys) - 1)
+            keys, windows, lowest = (np.concatenate(c) for c in zip(*(unpacked(r.as_py(), np.uint64, np.int64, np.int64) for r in answers["answers"])))
+            order = np.argsort(keys)
+            place = order[np.minimum(np.searchsorted(keys, found.keys, sorter=order), len(keys) - 1)]
             own = np.flatnonzero(keys[place] == found.keys)
-            lowest = answered["lowest"].take(pa.array(order[place[own]])).combine_chunks().flatten().to_numpy()
+            lowest = lowest[ranges((np.cumsum(windows) - windows)[place[own]], found.windows[own])]
             at = ranges(found.starts[own], found.windows[own])[lowest < np.repeat(doc_ids(docs)[found.doc[own]], found.windows[own])]
             # Each repeated window opens at its first word and closes after its last.
             repeated[at] += 1
@@ -216,7 +210,7 @@ def mark_repeats(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return mark
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, block_bytes: int = BLOCK_BYTES // 2) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) without the words that stand in a window of a document with a smaller id.
 
     Columns: doc_id, n_words, repeats (runs of removed words: first word from 0, and the word after the last) and kept

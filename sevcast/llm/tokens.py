@@ -1,4 +1,4 @@
-"""Vectorised words of whole texts, and tables packed into single values for exchanges between tasks.
+"""Vectorised words of whole texts, and arrays packed into single values for exchanges between tasks.
 
 Texts are read as UTF-8 bytes. A 256-entry table says what each byte is: a blank, a break between pieces, or
 part of a word, then possibly changed (A-Z to a-z). Bytes of characters beyond ASCII always belong to words.
@@ -11,7 +11,6 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -57,14 +56,8 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
                                              pa.py_buffer(data))
     coded = spans.take(pa.array(np.arange(0, len(bounds), 2))).dictionary_encode()
     counts = np.diff(np.searchsorted(starts, offsets))
-    breaks = np.cumsum(data == BREAK, dtype=np.int64)[starts] if len(starts) else starts
-    return Words(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary, counts,
-                 breaks + np.repeat(np.arange(len(texts)), counts))
-
-
-def word_hashes(known: pa.Array) -> np.ndarray:
-    """A 64-bit number per word, the same in every task."""
-    return pd.util.hash_array(np.asarray(known.to_pylist(), dtype=object), categorize=False) if len(known) else np.zeros(0, np.uint64)
+    pieces = np.searchsorted(np.flatnonzero(data == BREAK), starts) + np.repeat(np.arange(len(texts)), counts)
+    return Words(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary, counts, pieces)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -73,15 +66,35 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each run of ``values``, the same for equal runs wherever they stand."""
+    # Terms of a polynomial are summed up once; a run is the difference of two sums, divided by the power at its start.
+    base = 0x9E3779B97F4A7C15
+    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(values), b, np.uint64)])) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:-1], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(known: pa.Array) -> np.ndarray:
+    """A 64-bit number per word, the same in every task."""
+    if not len(known):
+        return np.zeros(0, np.uint64)
+    offsets = np.frombuffer(known.buffers()[1], np.int64)[known.offset:known.offset + len(known) + 1]
+    return run_hashes(np.frombuffer(known.buffers()[2], np.uint8)[:offsets[-1]].astype(np.uint64), offsets[:-1], offsets[1:])
+
+
+def packed(*columns: np.ndarray) -> bytes:
+    """Several arrays as one compressed value."""
+    raw = np.array([c.nbytes for c in columns], np.int64).tobytes() + b"".join(c.tobytes() for c in columns)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
+def unpacked(data: bytes, *types: type) -> list[np.ndarray]:
+    """The arrays of ``packed``, whose types the reader has to know."""
+    raw = pa.decompress(data[8:], decompressed_size=int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    ends = 8 * len(types) + np.cumsum(np.frombuffer(raw, np.int64, len(types)))
+    starts = [8 * len(types), *ends[:-1]]
+    return [np.frombuffer(raw[a:b], t) for a, b, t in zip(starts, ends, types)]
 
 
 def by_bucket(buckets: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
