@@ -24,7 +24,7 @@ PIECES = byte_table(b" \t", b".,;:!?\n\x0b\x0c\r")
 UNKNOWN_LANGUAGE = "und"
 COUNTS = "lang string, phrase string, n bigint"
 # Text indexed at once. Its phrases take about twenty times as much memory.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 
 
 def phrase_counts(words: np.ndarray, most_words: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
