@@ -1,21 +1,16 @@
-"""Streams over the prediction topic: archive, hourly heatmap and trends, alerts.
+"""Streams over the prediction topic: archive and alerts.
 
 * The archive appends each distinct payload once: every micro-batch is
   anti-joined on the payload hash against the event dates it touches, so
   re-deliveries and replayed batches add nothing.
-* Hourly heatmap and trends are windows with a watermark: late messages
-  (event time more than ``LATE_AFTER`` before their own broker time) are
-  dropped, re-deliveries count once per window, state is evicted when the
-  watermark passes, and each window is appended once, when it closes.
 * Alerts are stateless: each message is decided on its own and written to
   its own exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sevcast.operators import predictions as pred
 from sevcast.session import path_exists, read_written
@@ -23,10 +18,6 @@ from sevcast.streaming.sources import run
 
 ARCHIVED = ("lat double, lon double, severity double, risk double, crime_type string, event_time timestamp, "
             "message_id string, event_date date")
-LATE_AFTER = "2 hours"
-WINDOW = "1 hour"
-# How long windows stay open: the lateness allowed, and an hour for topic partitions that are read unevenly.
-WATERMARK = "3 hours"
 
 
 def with_message_id(df: DataFrame) -> DataFrame:
@@ -71,72 +62,6 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return read_written(spark, archive, ARCHIVED).select(*pred.PREDICTION_COLUMNS)
 
 
-def on_time(messages: DataFrame, late_after: str = LATE_AFTER) -> DataFrame:
-    """Valid predictions that are not late against their own broker time, with payload ids."""
-    parsed = pred.parse_predictions(with_message_id(messages), keep=("message_id", "timestamp"))
-    return parsed.where(F.col("event_time") >= F.col("timestamp") - F.expr(f"INTERVAL {late_after}"))
-
-
-def _hourly_aggregates(keys: list[str]) -> list[Column]:
-    aggs = [F.count("*").alias("reports"), F.avg("risk").alias("mean_risk")]
-    return aggs + [F.count(F.when(pred.high(), 1)).alias("high")] if "cell_lat" in keys else aggs
-
-
-def hourly(messages: DataFrame, keys: list[str], late_after: str = LATE_AFTER) -> DataFrame:
-    """Windowed aggregate over a prediction stream (state bounded by the watermark).
-
-    The watermark follows the event time, but never beyond a message's own
-    broker time, so that a message dated ahead closes no window before its
-    time. Such a message is counted apart from the others of its hour, in a
-    row marked ``ahead``. Payloads are counted once by a first aggregation
-    over their ids, which spreads busy windows over all tasks.
-    """
-    rows = on_time(messages, late_after).withColumn("seen", F.least("event_time", "timestamp")).withWatermark("seen", WATERMARK)
-    if "cell_lat" in keys:
-        rows = pred.cells(rows)
-    hour = F.date_trunc("hour", "event_time").alias("window_start")
-    payloads = rows.groupBy(F.window("seen", WINDOW), hour, *keys, "message_id").agg(F.first("risk").alias("risk"))
-    counted = payloads.groupBy(F.window(F.window_time("window"), WINDOW), "window_start", *keys).agg(*_hourly_aggregates(keys))
-    return counted.withColumn("ahead", F.col("window_start") > F.col("window.start")).drop("window")
-
-
-def hourly_batch(messages: DataFrame, keys: list[str], late_after: str = LATE_AFTER) -> DataFrame:
-    """The same aggregate over a finished (batch) input: used to close still-open windows."""
-    rows = on_time(messages, late_after).dropDuplicates(["message_id"])
-    if "cell_lat" in keys:
-        rows = pred.cells(rows)
-    return rows.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), *keys).agg(*_hourly_aggregates(keys))
-
-
-def start_hourly(messages: DataFrame, keys: list[str], sink: str, checkpoint: str, trigger=None):
-    """Append each closed window to a Parquet sink."""
-    writer = hourly(messages, keys).writeStream.outputMode("append").format("parquet").option("path", sink)
-    return run(writer, checkpoint, trigger)
-
-
-def _without(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys ``others`` lacks; null keys, such as the cell of an impossible place, match each other."""
-    known = others.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = F.lit(True)
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return rows.join(known, same, "left_anti")
-
-
-def closed_and_open(spark: SparkSession, sink: str, finished: DataFrame, keys: list[str]) -> DataFrame:
-    """Windows the stream closed, plus the windows still open at the end of the input.
-
-    The stream appends a window once, when the watermark passes its end; a
-    run that stops at the end of the available input leaves the last windows
-    open. Those are taken from ``finished`` (the same aggregate over the
-    finished input), as are window keys with messages dated ahead.
-    """
-    emitted = read_written(spark, sink, StructType([*finished.schema.fields, StructField("ahead", BooleanType())]))
-    window = ["window_start", *keys]
-    closed = _without(emitted.where("not ahead"), emitted.where("ahead"), window).select(*finished.columns)
-    return closed.unionByName(_without(finished, closed, window))
-
-
 def alerts(messages: DataFrame, cut: float | None = None) -> DataFrame:
     """One row per valid High-risk message (re-deliveries are separate rows)."""
     rows = pred.parse_predictions(messages, keep=("partition", "offset", "timestamp"))

@@ -14,9 +14,9 @@ from sevcast.operators.incidents import upsert_latest
 from sevcast.operators.predictions import distinct_predictions, heatmap
 from sevcast.session import new_work_dir
 from sevcast.sources.tables import TOPIC_MESSAGES
-from sevcast.streaming.predictions import archive_batch, closed_and_open, hourly_batch, read_archive, start_hourly
+from sevcast.streaming import windows
+from sevcast.streaming.predictions import archive_batch, read_archive
 from sevcast.streaming.report_scoring import OUTPUTS, read_output
-from sevcast.streaming.sources import read_topic
 
 MESSAGE = "value binary, timestamp timestamp, partition int, offset bigint"
 
@@ -98,10 +98,15 @@ def test_a_message_dated_ahead_closes_no_window(spark):
         times = [3600 * i + 60, 60 * min(i, 60)] + [86_400] * (i == 1)
         rows = [(None, prediction(str(epoch + t)), "t", 0, 10 * i + n, start + timedelta(hours=i, minutes=5), 0) for n, t in enumerate(times)]
         spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
-    sink = new_work_dir(spark, "trends")
-    start_hourly(read_topic(spark, folder, max_files_per_trigger=1), ["crime_type"], sink, new_work_dir(spark, "checkpoint"))
-    closed = {r.window_start: r.reports for r in spark.read.parquet(sink).where("not ahead").collect()}
+    sink, beats, checkpoint = (new_work_dir(spark, name) for name in ("trends", "heartbeats", "checkpoint"))
+
+    def drain(reached):
+        windows.send_heartbeats(spark, beats, [0], reached)
+        windows.start_hourly(windows.split_topic(spark, folder, beats, [0], max_files_per_trigger=1), windows.CRIME, sink, checkpoint)
+        return spark.read.parquet(sink).orderBy("window_start").collect()
+
+    closed = {r.window_start: r.reports for r in drain(windows.START_OF_TOPIC)}
     assert len(closed) >= 6 and closed[start + timedelta(hours=4)] == 1
-    expected = hourly_batch(spark.read.parquet(folder), ["crime_type"])
-    got = closed_and_open(spark, sink, expected, ["crime_type"])
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect())) and got.count() == 13
+    expected = windows.hourly_batch(spark.read.parquet(folder), windows.CRIME).orderBy("window_start").collect()
+    got = drain(windows.END_OF_TOPIC)
+    assert len(got) == 13 and list(map(tuple, got)) == [(r.window_start, r.crime_type, r.reports, pytest.approx(r.mean_risk), r.high) for r in expected]

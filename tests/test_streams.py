@@ -1,17 +1,21 @@
 """Streams: restart safety, and stream results equal to batch results."""
 
+import json
 import os
 import shutil
 import tempfile
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from sevcast.operators import predictions as pred
 from sevcast.plans import topics
-from sevcast.sources.tables import read_table, table_path
+from sevcast.sources.tables import TOPIC_MESSAGES, read_table, table_path
 from sevcast.streaming import predictions as live
+from sevcast.streaming import windows
 from sevcast.streaming.sources import read_topic, run
-from tests.conftest import assert_same_as_sql
+from tests.conftest import assert_same_as_sql, normalized
 
 
 def _split_topic(spark, data_dir, name, parts):
@@ -56,20 +60,40 @@ def test_alerts_stream_equals_batch_across_restart(spark, sf001):
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
 
 
-def test_hourly_heatmap_stream_equals_batch(spark, sf001):
-    _, folder = _split_topic(spark, sf001, "prediction_messages", 6)
-    work = tempfile.mkdtemp(prefix="sevcast-heat-")
-    keys = ["cell_lat", "cell_lon"]
-    live.start_hourly(read_topic(spark, folder, max_files_per_trigger=1), keys, f"{work}/sink", f"{work}/ckpt")
-    batch = live.hourly_batch(read_table(spark, sf001, "prediction_messages"), keys)
-    closed = spark.read.parquet(f"{work}/sink")
-    assert closed.count() > 0
-    final = live.closed_and_open(spark, f"{work}/sink", batch, keys)
-    # Windows closed by the stream hold the same values the batch computes.
-    cols = ["window_start", *keys, "reports", "high"]
-    assert closed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
-    assert final.select(*cols).exceptAll(batch.select(*cols)).count() == 0
-    assert batch.select(*cols).exceptAll(final.select(*cols)).count() == 0
+def _prediction(partition: int, offset: int, broker: datetime, event: datetime, crime: str = "THEFT", severity: float = 0.2) -> tuple:
+    """A made-up message of the prediction topic."""
+    value = json.dumps({"coordinates": {"lat": 34.05, "lon": -118.25}, "severity": severity, "crime_type": crime,
+                        "timestamp": str(event.timestamp())})
+    return None, value.encode(), "severity", partition, offset, broker, 0
+
+
+def test_windows_wait_for_the_slowest_partition(spark):
+    """One partition is read ten hours ahead of the other, and some messages are dated ahead; the sink alone has the batch result."""
+    start, hours = datetime(2025, 1, 1, tzinfo=timezone.utc), lambda h: timedelta(hours=h)
+    fast, slow = ([_prediction(p, i, start + hours(i / 2), start + hours(i / 2) - hours((i % 6) / 2), ("THEFT", "ARSON")[i % 2], i / 50)
+                   for i in range(40)] for p in (0, 1))
+    fast[3] = _prediction(0, 3, start + hours(1.5), start + hours(12.2))  # dated ahead, into a window that others fill later
+    fast[5] = _prediction(0, 5, start + hours(2.5), start + timedelta(days=400))  # dated far ahead
+    slow[7] = (*slow[6][:4], 7, slow[7][5], 0)  # a copy of the message before
+    batches = [fast[:22], slow[:2], fast[22:], slow[2:20], slow[20:]]
+    work = tempfile.mkdtemp(prefix="sevcast-windows-")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.parquet(f"{work}/{i}")
+        os.makedirs(f"{work}/topic", exist_ok=True)
+        shutil.copy(next(Path(f"{work}/{i}").glob("*.parquet")), f"{work}/topic/{i}.parquet")
+        os.utime(f"{work}/topic/{i}.parquet", (1_700_000_000 + 60 * i,) * 2)  # files are read in this order
+
+    def drain(reached: datetime) -> list[tuple]:
+        windows.send_heartbeats(spark, f"{work}/heartbeats", [0, 1], reached)
+        parts = windows.split_topic(spark, f"{work}/topic", f"{work}/heartbeats", [0, 1], max_files_per_trigger=1)
+        windows.start_hourly(parts, windows.CRIME, f"{work}/sink", f"{work}/checkpoint")
+        return normalized(spark.read.schema(windows.hourly_schema(windows.CRIME)).parquet(f"{work}/sink").collect())
+
+    expected = normalized(windows.hourly_batch(spark.createDataFrame(fast + slow, TOPIC_MESSAGES), windows.CRIME).collect())
+    closed = drain(windows.START_OF_TOPIC)
+    assert 0 < len(closed) < len(expected) and not set(closed) - set(expected)
+    # The restarted stream goes on from its checkpoint; told that the topic has ended, it closes the other windows.
+    assert drain(windows.END_OF_TOPIC) == expected
 
 
 def test_live_jobs_match_sql(spark, sf001, odd_dir):
