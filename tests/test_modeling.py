@@ -165,10 +165,11 @@ def test_training_is_repeatable_and_saves(spark, sf0001):
     data = (enc.encode_compact(rows)
             .withColumn("weight", F.when(F.col("label") == 1, 2.0).otherwise(1.0))
             .withColumn("_key", F.xxhash64("record_no", "exported_at")))
-    params = TrainParams(max_epochs=2, hidden=(16, 8, 4), learning_rate=1e-3, shard_rows=400)
+    params = TrainParams(max_epochs=2, hidden=(16, 8, 4), learning_rate=1e-3, workers=3, chunk_rows=150, batch_size=64)
     a = train_network(spark, data, data, enc.width, params)
-    b = train_network(spark, data, data, enc.width, params)
-    assert [h["val_auc"] for h in a.history] == [h["val_auc"] for h in b.history]
+    # However the rows arrive, the same workers get them in the same order.
+    b = train_network(spark, data.repartition(7), data, enc.width, params)
+    assert a.history == b.history
     assert len(a.history) == 2 and 1 <= a.best_epoch <= 2
 
 
