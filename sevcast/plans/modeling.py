@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from sevcast.operators import evaluation as ev
 from sevcast.operators import importance
 from sevcast.operators.features import SOURCE_NAMES, FeatureEncoder, category_counts, minmax_table, save_vocabulary
-from sevcast.operators.incidents import canonical_incidents, complete_incidents, label_of, weight_of
+from sevcast.operators.incidents import (canonical_incidents, complete_incidents, label_of, read_curated, upsert_latest,
+                                          weight_of)
 from sevcast.operators.mlp_training import TrainParams, TrainResult, inference_state, train_network
 from sevcast.operators.model import SeverityModel, registered_path
 from sevcast.operators.sampling import stratified_split
-from sevcast.session import ensure_utc, new_work_dir
+from sevcast.session import ensure_utc, new_work_dir, path_exists, shared_root
 from sevcast.sources.tables import read_table
+from sevcast.sources.versions import newest_version, write_version
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,32 +77,60 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return minmax_table(spark, enc)
 
 
-def prepare_features(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Clean, fit and encode the export; write the feature table and the fitted encoder.
+def prepare_features(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Clean, fit and encode the export; replace the feature table at ``table`` and return the new one.
 
-    ``out_dir`` must not exist yet: every run writes a new folder (the newest
-    one replaces earlier ones for its readers) and nothing is deleted. The
-    encoder is saved beside the table so later scoring applies the same
-    vocabularies and ranges.
+    The encoder is saved with each version of the table, so later scoring applies the same vocabularies and ranges.
     """
+    def write(folder: str) -> None:
+        enc = FeatureEncoder.fit(rows)
+        enc.save(spark, f"{folder}/encoder")
+        enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2")).write.parquet(f"{folder}/features")
+
     # The cleaned rows feed two fitting passes and the encoding pass; keep them
     # for the duration of the job instead of parsing the export three times.
     rows = complete_incidents(canonical_incidents(raw)).withColumn("record_no", F.col("incident_id")).persist()
     try:
-        enc = FeatureEncoder.fit(rows)
-        enc.save(spark, f"{out_dir}/encoder")
-        table = enc.encode(rows).select("record_no", "features", F.col("part_code").alias("part_1_2"))
-        table.write.mode("errorifexists").parquet(f"{out_dir}/features")
+        return spark.read.parquet(f"{write_version(spark, table, write)}/features")
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{out_dir}/features")
+
+
+def read_features(spark: SparkSession, table: str) -> tuple[DataFrame, FeatureEncoder]:
+    """The newest complete feature table at ``table``, and the encoder that made it."""
+    newest = newest_version(spark, table)
+    if newest is None:
+        raise FileNotFoundError(f"no feature table has been written to {table}")
+    return spark.read.parquet(f"{newest}/features"), FeatureEncoder.load(spark, f"{newest}/encoder")
 
 
 def prepare_incident_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scaled feature vector and raw Part 1-2 code of every complete export row."""
+    """Scaled feature vector and raw Part 1-2 code of every complete export row; replaces the shared feature table."""
+    ensure_utc(spark)
+    return prepare_features(spark, read_table(spark, data_dir, "incident_records"), f"{shared_root(spark)}/sevcast/incident_features")
+
+
+def refresh_round(spark: SparkSession, extract: DataFrame, curated: str, table: str) -> dict:
+    """Merge one extract into the curated records, replace the feature table, and count what changed."""
+    newest = lambda df, name: df.groupBy("record_no").agg(F.max("exported_at").alias(name))
+    old = newest(read_curated(spark, curated), "old") if path_exists(spark, curated) else newest(extract.limit(0), "old")
+    # Counted before the merge replaces the files that this reads.
+    changes = newest(extract, "new").join(old, "record_no", "left").agg(
+        F.count_if(F.col("old").isNull()).alias("new_records"), F.count_if(F.col("new") > F.col("old")).alias("updated_records")).first()
+    records = upsert_latest(spark, extract, curated)
+    features = prepare_features(spark, records, table).agg(F.count("*").alias("feature_rows"), F.max(F.size("features")).alias("feature_width"))
+    return {**changes.asDict(), "records": records.count(), **features.first().asDict()}
+
+
+def refresh_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the export year by year, keeping curated records and feature table current; one row of counts per year."""
     ensure_utc(spark)
-    return prepare_features(spark, read_table(spark, data_dir, "incident_records"),
-                            new_work_dir(spark, "incident_features"))
+    out_dir = new_work_dir(spark, "refreshed_features")
+    dated = read_table(spark, data_dir, "incident_records").withColumn("year", F.year("exported_at"))
+    years = [r[0] for r in dated.select("year").distinct().orderBy("year").collect()]
+    rounds = [{"year": y, **refresh_round(spark, dated.where(F.col("year") == y).drop("year"), f"{out_dir}/curated", f"{out_dir}/features")}
+              for y in years]
+    return spark.createDataFrame(rounds, "year int, new_records bigint, updated_records bigint, records bigint, feature_rows bigint, feature_width int")
 
 
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -1,66 +1,13 @@
-"""Streams over the prediction topic: archive and alerts.
-
-* The archive appends each distinct payload once: every micro-batch is
-  anti-joined on the payload hash against the event dates it touches, so
-  re-deliveries and replayed batches add nothing.
-* Alerts are stateless: each message is decided on its own and written to
-  its own exactly-once file sink.
-"""
+"""Alerts over the prediction topic: each message is decided on its own and written to its own exactly-once sink."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sevcast.operators import predictions as pred
-from sevcast.session import path_exists, read_written
 from sevcast.streaming.sources import run
 
-ARCHIVED = ("lat double, lon double, severity double, risk double, crime_type string, event_time timestamp, "
-            "message_id string, event_date date")
-
-
-def with_message_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("message_id", F.sha2(F.col("value"), 256))
-
-
-def archive_batch(spark: SparkSession, archive: str, batch: DataFrame, batch_id: int) -> None:
-    """Append the batch's distinct valid payloads that the archive does not hold yet.
-
-    Copies share their event time, so a payload can only already sit in the
-    partition of its own event date. The lookup opens the folders of the dates
-    this batch touches, and the batch's range of event times skips their other
-    row groups, as files are sorted by event time.
-    """
-    batch_rows = (pred.parse_predictions(with_message_id(batch), keep=("message_id",))
-                  .dropDuplicates(["message_id"]).persist())
-    try:
-        touched = batch_rows.groupBy("event_date").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")).collect()
-        folders = [f"{archive}/event_date={r['event_date']}" for r in touched]
-        existing = [f for f in folders if path_exists(spark, f)]
-        rows = batch_rows
-        if existing:
-            known = spark.read.schema("event_time timestamp, message_id string").parquet(*existing).where(
-                F.col("event_time").between(min(r["first"] for r in touched), max(r["last"] for r in touched)))
-            rows = rows.join(known.select("message_id"), "message_id", "left_anti")
-        if touched:
-            # Dates are dealt by their volume, a small one to a single file.
-            (rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time")
-             .write.mode("append").partitionBy("event_date").parquet(archive))
-    finally:
-        batch_rows.unpersist()
-
-
-def start_archive(spark: SparkSession, messages: DataFrame, archive: str, checkpoint: str, trigger=None):
-    """Append distinct valid predictions to a table partitioned by event_date."""
-    writer = messages.writeStream.foreachBatch(lambda df, bid: archive_batch(spark, archive, df, bid))
-    return run(writer, checkpoint, trigger)
-
-
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived predictions; an archive that nothing was written to has no rows."""
-    return read_written(spark, archive, ARCHIVED).select(*pred.PREDICTION_COLUMNS)
-
 
 def alerts(messages: DataFrame, cut: float | None = None) -> DataFrame:
     """One row per valid High-risk message (re-deliveries are separate rows)."""

@@ -15,7 +15,7 @@ from sevcast.operators.predictions import distinct_predictions, heatmap
 from sevcast.session import new_work_dir
 from sevcast.sources.tables import TOPIC_MESSAGES
 from sevcast.streaming import windows
-from sevcast.streaming.predictions import archive_batch, read_archive
+from sevcast.streaming.archive import archive_batch, read_archive
 from sevcast.streaming.report_scoring import OUTPUTS, read_output
 
 MESSAGE = "value binary, timestamp timestamp, partition int, offset bigint"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sevcast.operators import predictions as pred
 from sevcast.plans import topics
 from sevcast.sources.tables import TOPIC_MESSAGES, read_table, table_path
+from sevcast.streaming import archive
 from sevcast.streaming import predictions as live
 from sevcast.streaming import windows
 from sevcast.streaming.sources import read_topic, run
@@ -39,13 +40,13 @@ def _split_topic(spark, data_dir, name, parts):
 def test_archive_restart_adds_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="sevcast-archive-")
     messages = read_topic(spark, table_path(sf001, "prediction_messages"))
-    live.start_archive(spark, messages, f"{work}/table", f"{work}/ckpt")
-    first = live.read_archive(spark, f"{work}/table").count()
+    archive.start_archive(spark, messages, f"{work}/table", f"{work}/ckpt")
+    first = archive.read_archive(spark, f"{work}/table").count()
     # A second run on a fresh checkpoint replays every message: nothing is added.
-    live.start_archive(spark, read_topic(spark, table_path(sf001, "prediction_messages")),
+    archive.start_archive(spark, read_topic(spark, table_path(sf001, "prediction_messages")),
                        f"{work}/table", f"{work}/ckpt2")
-    assert live.read_archive(spark, f"{work}/table").count() == first
-    assert_same_as_sql(live.read_archive(spark, f"{work}/table"), sf001, topics.ARCHIVED_PREDICTIONS_SQL)
+    assert archive.read_archive(spark, f"{work}/table").count() == first
+    assert_same_as_sql(archive.read_archive(spark, f"{work}/table"), sf001, topics.ARCHIVED_PREDICTIONS_SQL)
 
 
 def test_alerts_stream_equals_batch_across_restart(spark, sf001):
