@@ -21,7 +21,9 @@ def prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash of a prefix is the exclusive or of its turns' hashes, each of which covers the turn number, so parts of
     a long conversation are summed side by side and then shifted by the parts before them.
     """
-    values = [F.xxhash64(F.lit(salt), "turn", "role", "text") for salt in ("a", "b")]
+    # Hashes pass over nulls, so each value comes with a mark that says whether it is there.
+    marked = [x for c in ("turn", "role", "text") for x in (F.col(c).isNull(), F.col(c))]
+    values = [F.xxhash64(F.lit(salt), *marked) for salt in ("a", "b")]
     part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS)
     # Repeated rows count once. Rows that share a turn number belong to the same step.
     hashed = (turns.select("conv_id", "turn", part.alias("part"), values[0].alias("a"), values[1].alias("b")).distinct()
@@ -56,12 +58,14 @@ def rendered_turn(role: Column, text: Column) -> Column:
 def render_conversations(turns: DataFrame) -> DataFrame:
     """conv_id, part, n_copies, n_turns and text of the maximal conversations of ``turns`` (conv_id, turn, role, text).
 
-    Turns follow their number; a null one comes first. Null texts render as empty turns, null roles as
+    Turns without a conv_id are one conversation. Turns follow their number; a null one comes first. Null texts render as empty turns, null roles as
     ``unknown``, repeated rows once. Conversations over 1,024 turns continue in further parts.
     """
+    # Inside a struct, a missing conv_id equals another one. Other columns of the input don't matter.
+    turns = turns.select(F.struct("conv_id").alias("conv_id"), "turn", "role", "text")
     kept = maximal_conversations(turns)
     part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS)
     parts = (turns.join(kept, "conv_id").groupBy("conv_id", part.alias("part"), "n_copies")
              .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
-    return parts.select("conv_id", "part", "n_copies", F.size("turns").alias("n_turns"),
+    return parts.select("conv_id.conv_id", "part", "n_copies", F.size("turns").alias("n_turns"),
                         F.array_join(F.transform("turns", lambda t: rendered_turn(t["role"], t["text"])), "").alias("text"))

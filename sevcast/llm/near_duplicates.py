@@ -11,6 +11,7 @@ compared bit by bit. Equal fingerprints are merged first, so copies cost nothing
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -148,21 +149,27 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             .mapInArrow(linked_batches(max_bits), "u bigint, v bigint").distinct())
 
 
+def lowest_ids(component: Column, ids: list[str]) -> Column:
+    """The lowest struct of ids in a group; one with a missing id only if there is no other."""
+    known = reduce(Column.__and__, [component[i].isNotNull() for i in ids])
+    return F.coalesce(F.min(F.when(known, component)), F.min(component))
+
+
 def group_near_duplicates(docs: DataFrame, ids: list[str], shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """Per row of ``docs``: its ``ids``, its fingerprint (bigint) and component, the lowest ids reachable.
 
     Links join fingerprints of at most ``max_bits`` differing bits; a component is everything joined by
     a chain of links. Null and empty texts have fingerprint 0 and link like any other. Repeated
-    rows stay and share a component. ``component`` is a struct of the ``ids``.
+    rows stay and share a component. Missing ids name a component only if it has no others. ``component`` is a struct of the ``ids``.
     """
     hashed = docs.select(*ids, shingle_hashes(F.col("text"), shingle_words).alias("fingerprint"))
     schema = StructType([*hashed.schema.fields[:-1], StructField("fingerprint", LongType())])
     rows = hashed.mapInArrow(fingerprinted_batches, schema).checkpoint()
-    lowest = rows.groupBy("fingerprint").agg(F.min(F.struct(*ids)).alias("component"))
+    lowest = rows.groupBy("fingerprint").agg(lowest_ids(F.struct(*ids), ids).alias("component"))
     roots = connected_components(fingerprint_links(lowest, max_bits))
     in_groups = lowest.join(roots, lowest["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "component", F.coalesce("root", "fingerprint").alias("root"))
-    named = in_groups.groupBy("root").agg(F.min("component").alias("component"))
+    named = in_groups.groupBy("root").agg(lowest_ids(F.col("component"), ids).alias("component"))
     components = in_groups.select("fingerprint", "root").join(named, "root").select("fingerprint", "component")
     return rows.join(components, "fingerprint").select(*ids, "fingerprint", "component")

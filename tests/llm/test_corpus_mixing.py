@@ -118,6 +118,13 @@ def test_snapshots_collapse(spark, monkeypatch, part_turns):
     assert chat.render_conversations(turns.limit(0)).count() == 0
 
 
+def test_missing_values_keep_conversations_apart(spark):
+    # Made-up turns; the extra column has the name of a result column.
+    turns = [(None, 0, "user", "hello", 9), (None, 1, "assistant", "hi", 9), (1, 0, None, "user", 9), (2, 0, "user", None, 9), (3, None, "user", "x", 9)]
+    got = chat.render_conversations(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string, n_copies int")).collect()
+    assert {(r.conv_id, r.n_turns, r.n_copies) for r in got} == {(None, 2, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1)}
+
+
 def test_archive_records_refer_to_their_response(spark):
     # A made-up page with hidden parts, entities and a charset of its own.
     html = "<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>Café 1 &lt; 2<br>next<script>no()</script></p><a href='/x?a=1&amp;b'>go</a></body>"
