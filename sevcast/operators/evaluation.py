@@ -51,8 +51,9 @@ def score_counts(scored: DataFrame) -> DataFrame:
 
 
 # Score bands per unit of log-odds. Probabilities of a network lie close together near 0 and 1, where
-# log-odds still spread them.
-BANDS_PER_UNIT = 32
+# log-odds still spread them. So many bands also spread a run whose scores differ by hundredths only; a run
+# has 81,921 of them at most, whatever its size.
+BANDS_PER_UNIT = 1024
 
 
 def score_band(score: Column, per_unit: int = BANDS_PER_UNIT) -> Column:

@@ -33,13 +33,24 @@ VOCABULARY = "column_name string, category string, rows bigint, category_index i
 def category_counts(complete: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Rows per (column, category) of the given rows, with the 0-based frequency index.
 
-    Index order: rows descending, ties by ascending text (code points).
+    Index order: rows descending, ties by ascending text (code points). The
+    pairs are sorted over all tasks, and each task's places are shifted by
+    the tasks before it, so no task ranks a whole column.
     """
     pairs = complete.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category")) for c in columns])).alias("p"))
     counts = pairs.groupBy("p.column_name", "p.category").agg(F.count("*").alias("rows"))
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("category").asc())
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    order = [F.col("column_name"), F.col("rows").desc(), F.col("category")]
+    # Written before its places are used twice: the borders between tasks are found by sampling.
+    placed = (counts.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_task", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    before = Window.partitionBy("column_name").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per column and task.
+    starts = (placed.groupBy("column_name", "_task").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    index = (F.col("_start") + F.col("_place") - F.col("_first")).cast("int")
+    return (placed.join(F.broadcast(starts), ["column_name", "_task"])
+            .select("column_name", "category", "rows", index.alias("category_index")))
 
 
 def one_hot_block(index: Column, k: int) -> Column:

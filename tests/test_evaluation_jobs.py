@@ -77,3 +77,16 @@ def test_argmax_ignores_null_and_nan(spark):
                                "level_probs array<double>")
     got = [r[0] for r in df.select(ev.argmax_position("level_probs")).collect()]
     assert got == [1, 2, None]
+
+
+def test_close_scores_spread_over_bands(spark):
+    """Scores between 0.50 and 0.51 fall into many bands, and the curve counts stay exact."""
+    from sevcast.operators import evaluation as ev
+    scored = spark.range(5000).selectExpr("'r' as run_id", "0.5 + id / 500000 as score", "cast(id % 3 = 0 as int) as label")
+    bands = scored.groupBy(ev.score_band(F.col("score")).alias("band")).count().collect()
+    assert len(bands) > 30 and max(b["count"] for b in bands) < 500
+    running = ev.running_counts(ev.score_counts(scored)).orderBy(F.desc("score")).collect()
+    tp = fp = 0
+    for r in running:
+        tp, fp = tp + r.pos, fp + r.neg
+        assert (r.tp, r.fp) == (tp, fp)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sevcast.operators import network as nn
-from sevcast.operators.features import FeatureEncoder, category_counts
+from sevcast.operators.features import FeatureEncoder, category_counts, category_counts
 from sevcast.operators.mlp_training import TrainParams, train_network
 from sevcast.operators.sampling import largest_remainder_quotas, stratified_split, holdout_size
 from sevcast.plans import modeling
@@ -230,3 +230,17 @@ def test_saved_model_round_trip(spark, sf0001, tmp_path):
     a = {(r.record_no, str(r.exported_at)): r.score for r in model.score(spark, rows).collect()}
     b = {(r.record_no, str(r.exported_at)): r.score for r in loaded.score(spark, rows).collect()}
     assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
+
+
+def test_categories_are_ranked_by_many_tasks(spark):
+    rows = spark.range(60_000).selectExpr("concat('c', id % 20000 % (id % 7 * 3000 + 1)) as crime_type", "'x' as area_name", "concat('s', id % 3) as victim_sex")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = category_counts(rows)
+        got = counts.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in got if r.column_name == "crime_type"}) > 3
+    for column in ("crime_type", "area_name", "victim_sex"):
+        own = sorted((r for r in got if r.column_name == column), key=lambda r: (-r.rows, r.category))
+        assert [r.category_index for r in own] == list(range(len(own)))

@@ -15,7 +15,7 @@ from sevcast.sources.tables import TOPIC_MESSAGES, read_table, table_path
 from sevcast.streaming import archive
 from sevcast.streaming import predictions as live
 from sevcast.streaming import windows
-from sevcast.streaming.sources import read_topic, run
+from sevcast.streaming.sources import read_topic, run, run_until_stopped
 from tests.conftest import assert_same_as_sql, normalized
 
 
@@ -150,3 +150,37 @@ def test_landing_restart_adds_no_duplicates(spark, sf001):
             f"{out}/ckpt", trigger=None)
     table = spark.read.parquet(f"{out}/table")
     assert table.count() == 4000 == table.select("partition", "offset").distinct().count()
+
+
+def test_stop_request_waits_for_the_running_round(spark, sf0001):
+    """The stream drains its input in rounds; asked to stop during one, it finishes it, and a restart replays no batch."""
+    _, folder = _split_topic(spark, sf0001, "prediction_messages", 3)
+    work = tempfile.mkdtemp(prefix="sevcast-stop-")
+    seen = []
+
+    def batch(df, batch_id):
+        seen.append((batch_id, df.count()))
+        Path(f"{work}/stop").touch()  # the request comes while the first batch runs
+
+    start = lambda: run(read_topic(spark, folder, max_files_per_trigger=1).writeStream.foreachBatch(batch), f"{work}/checkpoint")
+    assert run_until_stopped(start, f"{work}/stop", spark, seconds=0) == 1
+    assert run_until_stopped(start, f"{work}/stop", spark, seconds=0) == 1
+    assert [b for b, _ in seen] == [0, 1, 2] and sum(n for _, n in seen) == read_table(spark, sf0001, "prediction_messages").count()
+
+
+def test_scored_batches_are_published_to_a_broker(spark, sf0001, monkeypatch):
+    from sevcast.streaming import report_scoring as scoring
+
+    class Model:
+        """Stands in for a trained model."""
+
+        def score(self, session, rows, out):
+            return rows.withColumn(out, F.lit(0.25))
+
+    sent = []
+    monkeypatch.setattr(scoring, "write_topic", lambda df, kafka_options: sent.append((kafka_options, df.collect())))
+    out = tempfile.mkdtemp(prefix="sevcast-publish-")
+    broker = {"kafka.bootstrap.servers": "broker:9092", "topic": "severity"}
+    scoring.start_report_scoring(spark, read_topic(spark, table_path(sf0001, "report_messages")), Model(), out, f"{out}/checkpoint", None, broker)
+    assert [options for options, _ in sent] == [broker]
+    assert sorted(r.value for r in sent[0][1]) == sorted(r.value for r in spark.read.parquet(f"{out}/published").collect())
