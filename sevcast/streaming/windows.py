@@ -11,12 +11,12 @@ far such a partition has come; at the end of a finite topic they close the remai
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
@@ -68,21 +68,19 @@ class OpenWindow(StatefulProcessor):
         self.handle = handle
         self.payloads = handle.getListState("payloads", f"message_id string, risk double, {key_fields(self.keys)}")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         # Registered again by later batches, the timer stays the same one.
         self.handle.registerTimer(int((key[0] + (WINDOW + LATE).total_seconds()) * 1000))
-        new = pd.concat([r[["message_id", "risk", *self.keys]] for r in rows]).drop_duplicates("message_id")
-        new = new.astype(object).where(new.notna(), None)
-        self.payloads.appendList(list(new.itertuples(index=False, name=None)))
+        self.payloads.appendList(list({r["message_id"]: (r["message_id"], r["risk"], *(r[k] for k in self.keys)) for r in rows}.values()))
         return iter(())
 
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        rows = pd.DataFrame(list(self.payloads.get()), columns=["message_id", "risk", *self.keys]).drop_duplicates("message_id")
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        closed, risks = Row("hour", *self.keys, "reports", "mean_risk", "high"), defaultdict(list)
+        for risk, *own in {message_id: rest for message_id, *rest in self.payloads.get()}.values():
+            risks[tuple(own)].append(risk)
         self.payloads.clear()
-        counts = (rows.assign(high=rows["risk"] >= LEVEL_CUTS[1]).groupby(self.keys, dropna=False, as_index=False)
-                  .agg(reports=("risk", "size"), mean_risk=("risk", "mean"), high=("high", "sum")))
-        counts.insert(0, "hour", key[0])
-        yield counts
+        for own, values in risks.items():
+            yield closed(key[0], *own, len(values), sum(values) / len(values), sum(r >= LEVEL_CUTS[1] for r in values))
 
     def close(self) -> None:
         pass
@@ -92,7 +90,7 @@ def hourly(partitions: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Closed windows of a topic whose partitions are given as one stream each; columns as in ``hourly_batch``."""
     messages = reduce(DataFrame.unionAll, [p.withWatermark("timestamp", DISORDER) for p in partitions])
     rows = on_time(messages).select(F.unix_seconds(F.date_trunc("hour", "event_time")).alias("hour"), *keys, "message_id", "risk", "timestamp")
-    closed = rows.withColumn("group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS))).groupBy("hour", "group").transformWithStateInPandas(
+    closed = rows.withColumn("group", F.pmod(F.xxhash64(*keys), F.lit(GROUPS))).groupBy("hour", "group").transformWithState(
         OpenWindow(keys), f"hour bigint, {key_fields(keys)}, {COUNTS}", "append", "EventTime")
     return closed.select(F.timestamp_seconds("hour").alias("window_start"), *keys, "reports", "mean_risk", "high")
 
