@@ -26,6 +26,7 @@ RADIUS = 20
 # Benchmarks are looked up in blocks of about this much text, each small enough for every task.
 BLOCK_BYTES = 1 << 22
 MARKS = 22
+WINDOWS_AT_ONCE = 1 << 16
 LEAKS = "array<struct<item_id: bigint, first_word: int, similarity: double>>"
 
 
@@ -67,9 +68,16 @@ class SizeGroup:
     def leaks(self, hashes: np.ndarray, hits: np.ndarray, least: float) -> list[tuple[int, int, float]]:
         """Best window per item among those that hold a shingle at one of the positions ``hits``."""
         size = min(self.size, len(hashes))
-        starts = np.unique(np.clip((hits[:, None] - np.arange(size)[None, :]).ravel(), 0, len(hashes) - size))
+        # Each hit lies in up to ``size`` windows; their first and last starts mark where such a range opens and closes.
+        last = len(hashes) - size
+        opened = np.bincount(np.clip(hits - size + 1, 0, last), minlength=last + 2)
+        closed = np.bincount(np.clip(hits, 0, last) + 1, minlength=last + 2)
+        starts = np.flatnonzero(np.cumsum(opened - closed) > 0)
         best: dict[int, tuple[float, int]] = {}
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
+        ends = np.flatnonzero(np.diff(starts) > size) + 1
+        # Long runs are cut, which bounds the memory for fingerprints and their comparison.
+        most = max(size, WINDOWS_AT_ONCE // max(1, len(self.items) // 64))
+        for run in (part[i:i + most] for part in np.split(starts, ends) for i in range(0, len(part), most)):
             low = run[0]
             found = window_fingerprints(hashes[low:run[-1] + size], run - low, size)
             maybe = np.logical_or.reduce([self.near[b, found[:, b]] for b in range(8)])

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sevcast.llm.text import words
+from sevcast.llm.text import number_copies, words
 
 # Documents of one source decided together.
 BLOCK_ROWS = 4096
@@ -123,7 +123,10 @@ def mix_sources(docs: DataFrame, ids: list[str]) -> DataFrame:
     ``copies`` is how often the mix takes the row, 0 to 3. A null text has size 0; a null source is a
     source of its own. Repeated rows are decided one by one. The same rows give the same mix.
     """
-    sized = docs.select(*ids, "source", word_count(F.col("text")).alias("size"), F.xxhash64(*ids).alias("tie")).checkpoint()
+    sized = docs.select(*ids, "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    # Every row has a number of its own, so rows that share their id or everything still spread over all blocks.
+    own = F.xxhash64(*ids, "text_hash", "copy").alias("tie")
+    sized = number_copies(sized, "copy").select(*ids, "source", "size", own).checkpoint()
     targets = source_targets(sized).checkpoint()
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # One row per source: the join only ships the table of sources, or splits hot ones if it is large.

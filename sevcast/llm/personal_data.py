@@ -1,10 +1,14 @@
 """Sanitise personal data, and the terms that would still give it away.
 
-Addresses, card and phone numbers are found by pattern. Removing them is not enough if a word beside them
+Addresses, card and phone numbers are found by pattern. Removing them is not enough if a word in the same documents
 occurs hardly anywhere else: whoever knows the word can look the person up. How much a term t
 reveals about an entity e is their pointwise mutual information relative to the information content of e,
-PMI(e, t) / IC(e) = 1 + log p(e | t) / IC(e), with probabilities estimated from the whole corpus. It is 1 if the term
-only occurs around the entity. Terms above one threshold are generalised, above a higher one removed.
+PMI(e, t) / IC(e) = 1 + log p(e | t) / IC(e), with probabilities estimated from the whole corpus. It nears 1 if the term
+only occurs together with the entity. Terms above one threshold are generalised, above a higher one removed.
+
+Every term of every document with an entity is judged. Half the words of a corpus occur only once, so sharing one text
+with an entity says nothing: p(e | t) is how likely the *other* texts with the term hold the entity, smoothed
+towards p(e). A name that two texts share with one address reveals it; a word in one text alone does not.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sevcast.llm.spans import count_kind, digits, in_order, listed, matches, no_spans, redact, touches
+from sevcast.llm.spans import count_kind, digits, in_order, listed, matches, no_spans, redact
 from sevcast.llm.text import let, whole_text
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -22,10 +26,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 TERM = r"\p{L}[\p{L}\p{M}]*+"
 
-# Characters on either side of an entity whose words count as its context.
-CONTEXT_CHARS = 80
-# A term must stand beside an entity in this many different contexts before it is held to reveal it.
-MIN_CONTEXTS = 3
+# Weight, in texts, of the chance p(e) in the smoothed estimate of p(e | t).
+PRIOR = 0.25
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.97
 
 
@@ -47,63 +49,59 @@ def personal_spans(text: Column) -> Column:
     return let(whole_text(text), found)
 
 
-def context_terms(text: Column, spans: Column, s: Column) -> Column:
-    """Whole words near the span ``s`` that are not part of any span, with their places in the text."""
-    begin = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-    around = F.substring(text, begin + 1, s["end"] + CONTEXT_CHARS - begin)
-
-    def terms(near: Column) -> Column:
-        found = F.transform(matches(near, TERM, "term", 4), lambda t: F.struct(
-            F.lower(t["value"]).alias("term"), (t["start"] + begin).alias("start"), (t["end"] + begin).alias("end")))
-        cut = lambda t: ((t["start"] == begin) & (begin > 0)) | (t["end"] == s["end"] + CONTEXT_CHARS)
-        return F.filter(found, lambda t: ~cut(t) & ~touches(spans, t["start"], t["end"]))
-
-    return let(around, terms)
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in place of every span, so that all other words keep their places."""
+    return redact(text, spans, lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
 
 
-def revealing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
-    """entity, term and disclosure of all terms at or above the lower threshold.
+def revealing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """tie, term and its highest disclosure, for all terms at or above the lower threshold.
 
-    ``contexts`` has one row per occurrence of an entity, with its terms. Equal contexts are merged before
-    they are unfolded, so copies of one document are no evidence and cost nothing.
+    ``texts`` has one row per different text with entities: tie, n_copies, entities and rest (the text without them).
     """
-    names = F.transform("terms", lambda t: t["term"])
-    merged = contexts.groupBy("entity", names.alias("terms")).agg(F.count("*").alias("n"))
-    together = (merged.select("entity", "n", F.explode(F.array_distinct("terms")).alias("term")).groupBy("entity", "term")
-                .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_contexts")).where(F.col("n_contexts") >= MIN_CONTEXTS))
-    entities = merged.groupBy("entity").agg(F.sum("n").alias("n_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text(F.col("text"))), F.lit(TERM), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    information = F.log((F.col("n_docs") + 1) / F.least("n_entity", "n_docs"))
-    known = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
-    return (together.join(terms, "term").join(entities, "entity")
-            .withColumn("n_docs", docs.select(F.count("*")).scalar())
-            .select("entity", "term", (1 + F.log(known) / information).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE_FROM))
+    entity = texts.select("tie", "n_copies", F.explode("entities").alias("entity"))
+    n_docs = docs.select(F.count("*")).scalar()
+    held = entity.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"))
+    # Even a term that only occurs with the entity is too frequent to reach the threshold beyond this number.
+    held = held.withColumn("n_docs", n_docs).withColumn(
+        "most", F.pow("n_entity", F.lit(GENERALISE_FROM)) * F.pow(F.col("n_docs") + 1, F.lit(1 - GENERALISE_FROM)) + 1e-6)
+    own_words = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    terms = (docs.select(F.explode(own_words(whole_text(F.col("text")))).alias("term")).groupBy("term")
+             .agg(F.count("*").alias("n_term")).where(F.col("n_term") > 1))
+    rare = texts.select("tie", F.explode(own_words(F.col("rest"))).alias("term")).join(terms, "term")
+    pairs = entity.join(held, "entity").join(rare, "tie").where(F.col("n_term") <= F.col("most")).checkpoint()
+    together = pairs.groupBy("entity", "term").agg(F.sum("n_copies").alias("n_both"), F.count("*").alias("n_texts"),
+                                                   *[F.first(c).alias(c) for c in ("n_term", "n_entity", "n_docs")])
+    chance = F.least(F.lit(1.0), F.col("n_entity") / (F.col("n_docs") + 1))
+    known = (F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
+             * (F.col("n_texts") - 1 + PRIOR * chance) / (F.col("n_texts") - 1 + PRIOR))
+    revealing = together.select("entity", "term", (1 - F.log(known) / F.log(chance)).alias("disclosure")).where(
+        F.col("disclosure") >= GENERALISE_FROM)
+    return pairs.join(revealing, ["entity", "term"]).groupBy("tie", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
-    """doc_id, ``base`` and ``revealing`` spans of every row of ``docs`` (doc_id, text).
+    """doc_id, tie, ``base`` and ``revealing`` spans of every row of ``docs`` (doc_id, text).
 
-    Revealing spans have the kind ``generalise`` or ``remove``. Null and empty texts have no spans. Repeated ids
-    are told apart by their text; repeated rows get the same spans.
+    Revealing spans have the kind ``generalise`` or ``remove`` and mark every occurrence of a revealing term in the texts
+    that hold its entity. ``tie`` is a hash of the text; rows with the same text get the same spans, and copies of one text are
+    no further evidence. Null and empty texts have no spans.
     """
-    tie = F.xxhash64("text").alias("tie")
-    found = docs.select("doc_id", tie, "text", personal_spans(F.col("text")).alias("base"))
-    near = F.transform("base", lambda s: F.struct(s["value"].alias("entity"), context_terms(F.col("text"), F.col("base"), s).alias("terms")))
-    found = found.select("doc_id", "tie", "base", near.alias("near")).checkpoint()
-    contexts = found.select("doc_id", "tie", F.inline("near"))
-    revealing = revealing_terms(docs, contexts)
-    kind_no = F.when(F.col("disclosure") >= REMOVE_FROM, 5).otherwise(4)
-    span = F.struct("start", kind_no.alias("kind_no"), "end", F.when(kind_no == 5, "remove").otherwise("generalise").alias("kind"),
-                    F.col("term").alias("value"))
-    # One row per place, however many entities and repeated rows name it.
-    places = (contexts.select("doc_id", "tie", "entity", F.inline("terms")).distinct().join(revealing, ["entity", "term"])
-              .groupBy("doc_id", "tie", "start", "end", "term").agg(F.max("disclosure").alias("disclosure")))
-    extra = places.groupBy("doc_id", "tie").agg(F.sort_array(F.collect_list(span)).alias("revealing"))
-    right = extra.select(F.col("doc_id").alias("id"), F.col("tie").alias("id_tie"), "revealing")
-    return found.join(right, found["doc_id"].eqNullSafe(right["id"]) & (found["tie"] == right["id_tie"]), "left").select(
-        "doc_id", "tie", "base", F.coalesce("revealing", no_spans()).alias("revealing"))
+    found = docs.select("doc_id", F.xxhash64("text").alias("tie"), "text", personal_spans(F.col("text")).alias("base"))
+    rest = F.when(F.size("base") > 0, without_spans(F.col("text"), F.col("base")))
+    found = found.select("doc_id", "tie", "base", rest.alias("rest")).checkpoint()
+    entities = F.array_distinct(F.transform("base", lambda s: s["value"]))
+    held = found.where("rest is not null")
+    texts = held.dropDuplicates(["tie"]).select("tie", entities.alias("entities"), "rest").join(
+        held.groupBy("tie").agg(F.count("*").alias("n_copies")), "tie").checkpoint()
+    marked = revealing_terms(docs, texts).checkpoint()
+    places = texts.join(marked, "tie", "left_semi").select("tie", F.explode(matches(F.col("rest"), TERM, "term", 4)).alias("at"))
+    places = places.select("tie", "at", F.lower("at.value").alias("term")).join(marked, ["tie", "term"])
+    removed = F.col("disclosure") >= REMOVE_FROM
+    span = F.struct("at.start", F.when(removed, 5).otherwise(4).alias("kind_no"), "at.end",
+                    F.when(removed, "remove").otherwise("generalise").alias("kind"), F.col("term").alias("value"))
+    extra = places.groupBy("tie").agg(F.sort_array(F.collect_list(span)).alias("revealing"))
+    return found.join(extra, "tie", "left").select("doc_id", "tie", "base", F.coalesce("revealing", no_spans()).alias("revealing"))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sevcast.llm.text import number_copies
+
 # Rows of a shard are numbered in this many hash blocks at once, so no task orders a whole shard.
 BLOCKS = 4096
 
@@ -38,15 +40,16 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     ids share a shard, and null ids do too.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    sized = number_copies(docs.select("doc_id", (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"),
+                                      F.crc32(text).alias("text_crc32")), "copy")
     key = F.xxhash64("doc_id")
-    block = F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(BLOCKS)).cast("int")
-    placed = docs.select("doc_id", jump_shard(key, shards).alias("shard"), block.alias("block"),
-                         (F.octet_length(text) + F.lit(8).cast("bigint")).alias("size"), F.crc32(text).alias("text_crc32"),
-                         jump_shard(key, shards + 1).alias("grown_shard"))
+    # The rows of one key share a shard but not a block, so a frequent key is numbered by many tasks.
+    block = F.pmod(F.xxhash64("doc_id", "size", "text_crc32", "copy"), F.lit(BLOCKS)).cast("int")
+    placed = sized.select("*", jump_shard(key, shards).alias("shard"), block.alias("block"), jump_shard(key, shards + 1).alias("grown_shard"))
     counts = placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot"))
-    nth = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "text_crc32", "size"))
+    nth = F.row_number().over(Window.partitionBy("shard", "block").orderBy("doc_id", "text_crc32", "size", "copy"))
     # There are at most shards x BLOCKS offsets, whatever the number of documents.
     return (placed.withColumn("nth", nth).join(F.broadcast(offsets), ["shard", "block"])
             .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",

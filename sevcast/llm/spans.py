@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sevcast.llm.text import let
 
+MATCHES_AT_ONCE = 256
 SPAN = "struct<start: int, kind_no: int, end: int, kind: string, value: string>"
 
 
@@ -22,8 +23,8 @@ def no_spans() -> Column:
 
 def matches(text: Column, pattern: str, kind: str, kind_no: int) -> Column:
     """Leftmost non-overlapping matches. The text between matches, from ``split``, gives their places."""
-    def place(found: Column, between: Column) -> Column:
-        zero = F.struct(no_spans().alias("spans"), F.lit(0).alias("at"))
+    def placed(pairs: Column, at: Column) -> Column:
+        zero = F.struct(no_spans().alias("spans"), at.alias("at"))
 
         def step(acc: Column, pair: Column) -> Column:
             start = acc["at"] + F.length(pair["gap"])
@@ -32,8 +33,16 @@ def matches(text: Column, pattern: str, kind: str, kind_no: int) -> Column:
                             F.lit(kind).alias("kind"), pair["value"].alias("value"))
             return F.struct(F.concat(acc["spans"], F.array(span)).alias("spans"), end.alias("at"))
 
+        return F.aggregate(pairs, zero, step)
+
+    def place(found: Column, between: Column) -> Column:
         pairs = F.transform(found, lambda v, i: F.struct(F.get(between, i).alias("gap"), v.alias("value")))
-        return F.aggregate(pairs, zero, step, lambda acc: acc["spans"])
+        zero = F.struct(F.array().cast(f"array<array<{SPAN}>>").alias("runs"), F.lit(0).alias("at"))
+        # Appending copies an array, so spans are gathered in short runs: thousands of matches take linear time.
+        firsts = F.sequence(F.lit(1), F.size(found), F.lit(MATCHES_AT_ONCE))
+        return let(pairs, lambda pairs: F.aggregate(firsts, zero, lambda acc, first: let(
+            placed(F.slice(pairs, first, MATCHES_AT_ONCE), acc["at"]), lambda own: F.struct(
+                F.concat(acc["runs"], F.array(own["spans"])).alias("runs"), own["at"].alias("at"))), lambda acc: F.flatten(acc["runs"])))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     return let(found, lambda x: F.when(F.size(x) == 0, no_spans()).otherwise(

@@ -19,6 +19,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Words handled at once by the vectorised helpers, which bounds a task's memory.
 WORDS_AT_ONCE = 1 << 20
+# Copies of one row that are unfolded together.
+COPIES_AT_ONCE = 1 << 12
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -53,6 +55,20 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def number_copies(rows: DataFrame, nth: str) -> DataFrame:
+    """``rows`` with the column ``nth``, which numbers wholly equal rows from 0.
+
+    Equal rows are counted before they are shuffled and unfolded by many tasks, so that a row may make up any
+    share of the table.
+    """
+    n, first = unused_name(rows, "n_copies"), unused_name(rows, "first_copy")
+    counted = rows.groupBy(*[f"`{c}`" for c in rows.columns]).agg((F.count("*") - 1).alias(n))
+    runs = counted.withColumn(first, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n), F.lit(COPIES_AT_ONCE).cast("bigint"))))
+    runs = runs.repartition(F.xxhash64(*[f"`{c}`" for c in rows.columns], first))
+    last = F.least(F.col(first) + COPIES_AT_ONCE - 1, F.col(n))
+    return runs.withColumn(nth, F.explode(F.sequence(F.col(first), last))).drop(n, first)
+
+
 def text_slices(texts: pa.Array, most_bytes: int = 1 << 23) -> Iterator[pa.Array]:
     """Cut an Arrow column into runs of rows of about ``most_bytes`` (at least one row each)."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))

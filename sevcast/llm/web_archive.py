@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame
 
 DERIVED = ("record_id string, record_type string, refers_to string, target_uri string, warc_date string, "
            "source_digest string, block_digest string, content_type string, content_length bigint, header string, block string")
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b[^>]*>.*?</\1\s*>", re.S | re.I)
-BREAKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Markup that starts at a "<"; elements of the first group hide their content.
+OPENING = re.compile(r"<(?:!--|(script|style|noscript|template|head)\b|/?[a-zA-Z!?])", re.I)
+BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b", re.I)
+CLOSING = re.compile(r"</(script|style|noscript|template|head)\s*+>", re.I)
+TITLE, END_OF_TITLE = re.compile(r"<title\b", re.I), re.compile(r"</title", re.I)
+LINK, HREF = re.compile(r"<a\b", re.I), re.compile(r"\bhref\s*+=\s*+", re.I)
+ADDRESS = re.compile(r"""(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 CHARSET = re.compile(r"charset=\"?([\w.:-]+)", re.I)
 
 
@@ -32,13 +35,81 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+class NextMatch:
+    """First match of a pattern at or after rising places of a page; searches no stretch twice."""
+
+    def __init__(self, pattern: re.Pattern, html: str):
+        self.found = pattern.finditer(html)
+        self.match = next(self.found, None)
+
+    def at(self, place: int) -> re.Match | None:
+        while self.match and self.match.start() < place:
+            self.match = next(self.found, None)
+        return self.match
+
+
+def without_markup(html: str) -> str:
+    """The page without tags and hidden parts, block elements as line breaks, in one pass from left to right.
+
+    A comment or hidden element that is never closed counts as a single tag, and a tag never closed as text.
+    """
+    parts, at = [], 0
+    comment_end, tag_end = NextMatch(re.compile("-->"), html), NextMatch(re.compile(">"), html)
+    closings = {}
+    for m in CLOSING.finditer(html):
+        closings.setdefault(m[1].lower(), []).append(m.span())
+    while opening := OPENING.search(html, at):
+        start = opening.start()
+        parts.append(html[at:start])
+        closed = tag_end.at(opening.end())
+        hidden = None
+        if opening[0] == "<!--":
+            found = comment_end.at(opening.end())
+            hidden = found and found.end()
+        elif opening[1] and closed:
+            ends = closings.get(opening[1].lower(), [])
+            place = bisect_left(ends, (closed.end(), 0))
+            hidden = ends[place][1] if place < len(ends) else None
+        if hidden:
+            parts.append(" ")
+            at = hidden
+        elif closed:
+            parts.append("\n" if BREAK.match(html, start) else "")
+            at = closed.end()
+        else:
+            at = start
+            break
+    return "".join([*parts, html[at:]])
+
+
 def visible_text(html: str) -> str:
     """Text of a page, one line per block element, blanks collapsed."""
-    bare = TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", html)))
-    lines = (" ".join(line.split()) for line in unescape(bare).split("\n"))
+    lines = (" ".join(line.split()) for line in unescape(without_markup(html)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(html: str) -> str | None:
+    opening = TITLE.search(html)
+    start = html.find(">", opening.end()) + 1 if opening else 0
+    end = END_OF_TITLE.search(html, start) if start else None
+    return unescape(html[start:end.start()]).strip() if end else None
+
+
+def page_links(html: str) -> list[str]:
+    """Addresses of all links, in order."""
+    links, at = [], 0
+    tag_end, href = NextMatch(re.compile(">"), html), NextMatch(HREF, html)
+    while link := LINK.search(html, at):
+        at = link.end()
+        closed, named = tag_end.at(at), href.at(at)
+        if named and (not closed or named.start() < closed.start()):
+            address = ADDRESS.match(html, named.end())
+            if address:
+                links.append(unescape(address[1] or address[2] or address[3] or ""))
+                at = address.end()
+    return links
+
+
 def parse_response(block: bytes) -> tuple[str, list[list[str]], bytes]:
     """Status line, header fields in order (repeated ones too) and body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
@@ -74,11 +145,9 @@ def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for response in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
             status, fields, body = parse_response(bytes(response.block or b""))
             html = decode_body(body, fields)
-            title = TITLE.search(html)
             source = digest(body)
             facts = {"status": status, "headers": fields, "payload_digest": source,
-                     "title": unescape(title[1]).strip() if title else None,
-                     "links": [unescape(a or b or c) for a, b, c in LINK.findall(html)]}
+                     "title": page_title(html), "links": page_links(html)}
             rows += [derived_record(response, "metadata", "application/json", source, json.dumps(facts, ensure_ascii=False)),
                      derived_record(response, "conversion", "text/plain; charset=utf-8", source, visible_text(html))]
         yield pd.DataFrame(rows, columns=names)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+import time
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from sevcast.llm import chat, mixing, sharding, web_archive
+from sevcast.llm import chat, mixing, sharding, text, web_archive
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -141,3 +143,34 @@ def test_archive_records_refer_to_their_response(spark):
     assert "WARC-Refers-To: <urn:1>\r\n" in text.header and f"WARC-Block-Digest: {web_archive.digest(text.block.encode())}" in text.header
     assert got["<urn:2>", "conversion"].block == "" and "WARC-Target-URI" not in got["<urn:2>", "conversion"].header
     assert web_archive.derive_records(responses.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script>", "<a ", "<a href='", "<title>", "</head ", "<"])
+def test_unclosed_markup_takes_linear_time(piece):
+    # Deliberately broken pages, made up for the test: about 1 MB of one piece.
+    page = piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    web_archive.visible_text(page), web_archive.page_title(page), web_archive.page_links(page)
+    assert time.process_time() - began < 10
+
+
+def test_unclosed_parts_hide_nothing_else():
+    page = "a<!--g-->b <script>d<p title=x>e</script >f<style>h<!-- i > j < 5 <b"
+    assert web_archive.visible_text(page) == "a b fh j < 5 <b"
+
+
+def test_repeated_rows_and_ids_are_placed_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(text, "COPIES_AT_ONCE", 16)
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 64)
+    rows = [(7, "same words here", "a")] * 300 + [(7, f"other {i}", "a") for i in range(300)] + [(i, "x y", "b") for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    numbered = text.number_copies(docs, "copy").groupBy(*docs.columns).agg(F.sort_array(F.collect_list("copy")).alias("all")).collect()
+    assert len(numbered) == 901 and all(r["all"] == list(range(len(r["all"]))) for r in numbered)
+    mix = mixing.mix_sources(docs, ["doc_id"]).collect()
+    assert len(mix) == len(rows)
+    taken = defaultdict(int)
+    for r in mix:
+        taken[r.target] += r["size"] * r.copies
+    assert all(abs(words - target) <= 3 for target, words in taken.items())
+    slots = sorted(r.slot for r in sharding.assign_shards(docs, 1).collect())
+    assert slots == list(range(len(rows)))

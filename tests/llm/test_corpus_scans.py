@@ -45,6 +45,46 @@ def test_revealing_terms_are_found_and_common_ones_left(spark):
     assert "Zorbalina" not in clean[0] and "[email]" in clean[0] and "@" not in clean[0] and clean[20] == texts[20]
 
 
+def disclosures_by_hand(texts: list[str], entities: list[list[str]]) -> dict[int, set[str]]:
+    """Terms of each text that reveal one of its entities, from plain sets of texts."""
+    kinds = {t: i for i, t in reversed(list(enumerate(texts)))}
+    words = [set(re.findall(r"[^\W\d_]+", t.lower())) for t in texts]
+    found: dict[int, set[str]] = {i: set() for i in range(len(texts))}
+    for e in {e for own in entities for e in own}:
+        holders = [i for i, own in enumerate(entities) if e in own]
+        chance = len(holders) / (len(texts) + 1)
+        for term in {w for i in holders for w in words[i]} - set(re.findall(r"[^\W\d_]+", e.lower())):
+            both = [i for i in holders if term in words[i]]
+            others = len({kinds[texts[i]] for i in both}) - 1
+            known = (len(both) / sum(term in w for w in words)
+                     * (others + personal_data.PRIOR * chance) / (others + personal_data.PRIOR))
+            if 1 - math.log(known) / math.log(chance) >= personal_data.GENERALISE_FROM:
+                for i in both:
+                    found[i].add(term)
+    return found
+
+
+def test_terms_are_judged_by_whole_documents(spark):
+    rng = random.Random(5)
+    filler = lambda n: " ".join(rng.choice("the of and to in is that for on with".split()) for _ in range(n))
+    once = lambda i: "only" + "abcdefghij"[i % 10] + "abcdefghij"[i // 10]
+    # The name stands far from the address, twice, in two texts only; one of them is copied.
+    texts = [f"Zorbalina {filler(200)} {once(i)} {filler(100)} zorbalina, z@mail.example.com" for i in range(2)]
+    texts += [texts[0]] + [f"{filler(50)} {once(i)} +1 (555) 010-99{i:02}" for i in range(3, 30)] + [filler(60) for _ in range(70)]
+    entities = [["z@mail.example.com"]] * 3 + [[f"+1 (555) 010-99{i:02}"] for i in range(3, 30)] + [[]] * 70
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.revealing] for r in personal_data.find_disclosures(docs).collect()}
+    assert {i: {w.lower() for w in own} for i, own in got.items()} == disclosures_by_hand(texts, entities)
+    assert got[0] == got[1] == got[2] == ["Zorbalina", "zorbalina"] and not any(got[i] for i in range(3, 100))
+
+
+def test_spans_of_very_many_matches(spark):
+    text = "x 1.2.3.4 é" * 3000
+    docs = spark.createDataFrame([(1, text)], DOCS)
+    spans = docs.select(personal_data.personal_spans(docs["text"])).first()[0]
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(r"1\.2\.3\.4", text)]
+
+
 def test_secret_patterns(spark):
     texts = ["API_KEY = 'abc.DEF-123' token: x password=token=ab", "AKIA" + "A1" * 8 + " AKIA123", "f" * 24 + "g" + "a" * 23, None, "",
              "secret" + " " * 50_000 + "=abcdef"]
@@ -69,6 +109,21 @@ def test_random_tokens_are_found_and_ordinary_ones_left(spark):
     assert len(found) >= 0.9 * len(keys)
 
 
+def test_short_and_letter_only_keys_are_found(spark):
+    rng = random.Random(6)
+    syllables = ["".join(rng.choices("bdfglmnprst", k=1) + rng.choices("aeiou", k=1) + rng.choices(["", "n", "r", "s"], k=1)) for _ in range(60)]
+    compound = lambda: "".join(rng.choices(syllables, k=rng.randrange(5, 9)))
+    ordinary = [compound() for _ in range(3000)] + [f"{compound()}-{rng.randrange(2000)}" for _ in range(100)]
+    ordinary += [compound().upper() for _ in range(50)]
+    short = ["".join(rng.choices(secrets.BASE64[:62], k=16)) for _ in range(40)]
+    letters = ["".join(rng.choices(secrets.LETTERS, k=32)) for _ in range(40)]
+    tokens = ordinary + short + letters
+    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(tokens)], DOCS)
+    found = {tokens[r.doc_id] for r in secrets.find_secrets(docs).where("size(random) > 0").collect()}
+    assert len(found & set(ordinary)) <= 0.05 * len(found)
+    assert len(found & set(short)) >= 32 and len(found & set(letters)) >= 32
+
+
 def test_scores_match_plain_counts(spark):
     rng = random.Random(3)
     texts = [" ".join(rng.choice(["a", "B", "c", f"w{rng.randrange(50)}"]) for _ in range(rng.randrange(80))) for _ in range(70)]
