@@ -9,7 +9,8 @@ EARTH_RADIUS_M = 6_371_000
 REACH_M = 500
 MOST_DAYS = 14
 # Edge of the cubes that places are looked up in. A sphere in space has no seam at the date line or the poles.
-CELL_M = 1000
+# Four times the reach: smaller cubes give a place more copies to look them up with, larger ones more pairs to measure.
+CELL_M = 2000
 
 
 def _axes() -> list[Column]:
@@ -31,6 +32,8 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     ``incidents`` has record_no, crm_cd, day, lat and lon. Incidents of one crime, day and exact place are
     merged into one counted row first, so a crowded address gives few pairs. An earlier row lies in one cell and
     fortnight; a later one looks into those that its reach touches, so every pair meets exactly once.
+    Both joins shuffle: each side grows with the incidents, and Spark's estimates, taken from compressed files,
+    would send millions of rows through the driver as a broadcast. Only the side without copies is held in memory.
     """
     place = ["crm_cd", "day", "lat", "lon"]
     cell = ["cell_x", "cell_y", "cell_z", "fortnight"]
@@ -47,7 +50,9 @@ def near_repeats(incidents: DataFrame) -> DataFrame:
     later = later.select("*", F.explode(F.sequence(
         F.floor((number - MOST_DAYS) / MOST_DAYS), F.floor((number - 1) / MOST_DAYS))).alias("fortnight"))
     days = F.datediff("day", "earlier_day")
-    near = _distance(F.col("lat"), F.col("lon"), F.col("earlier_lat"), F.col("earlier_lon")) <= REACH_M
-    found = later.join(earlier, ["crm_cd", *cell]).where(days.between(1, MOST_DAYS) & near).groupBy(*place).agg(
+    # Most pairs fail the cheap comparison of latitudes, so few need the distance.
+    near = (F.abs(F.radians(F.col("lat") - F.col("earlier_lat"))) * EARTH_RADIUS_M <= REACH_M + 1) & (
+        _distance(F.col("lat"), F.col("lon"), F.col("earlier_lat"), F.col("earlier_lon")) <= REACH_M)
+    found = later.join(earlier.hint("shuffle_hash"), ["crm_cd", *cell]).where(days.between(1, MOST_DAYS) & near).groupBy(*place).agg(
         F.sum("n").alias("neighbours"), F.min(days).alias("days_since"))
-    return incidents.join(found, place).select("record_no", "crm_cd", "neighbours", "days_since")
+    return incidents.join(found.hint("shuffle_hash"), place).select("record_no", "crm_cd", "neighbours", "days_since")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sevcast.plans import evaluation, incidents, modeling, topics, training_logs
+from sevcast.plans import evaluation, incidents, modeling, monitoring, topics, training_logs
 
 JOBS = [incidents.scan_incident_export, incidents.incident_quality_report,
         incidents.top_mocodes_by_crime, incidents.monthly_incident_trends, incidents.status_transitions,
@@ -33,3 +33,8 @@ def test_leaderboard_ranks_one_row_per_run(spark, sf0001):
 def test_reads_are_pruned(spark, sf0001):
     plan = _plan(incidents.top_mocodes_by_crime(spark, sf0001))
     assert "ReadSchema: struct<record_no:bigint,crm_cd:int,mocodes:string,exported_at:timestamp>" in plan
+
+
+def test_near_repeats_are_not_broadcast(spark, sf0001):
+    # Both sides of the joins grow with the incidents, so neither may pass the driver.
+    assert "BroadcastExchange" not in _plan(monitoring.near_repeat_incidents(spark, sf0001))
