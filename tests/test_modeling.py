@@ -173,6 +173,23 @@ def test_training_is_repeatable_and_saves(spark, sf0001):
     assert len(a.history) == 2 and 1 <= a.best_epoch <= 2
 
 
+def test_larger_tables_get_more_workers(spark, monkeypatch):
+    used, combine = [], nn.combine
+    monkeypatch.setattr(nn, "combine", lambda before, mean, workers: used.append(workers) or combine(before, mean, workers))
+    rows = spark.range(1000).selectExpr("array(id / 1000D) as numbers", "array(-1) as slots", "cast(id % 2 as int) as label", "1D as weight", "id as _key")
+    for most in (1000, 600):
+        params = TrainParams(max_epochs=1, hidden=(4, 4, 4), batch_size=50, workers=2, worker_rows=200)
+        train_network(spark, rows.where(F.col("_key") < most), rows, 1, params)
+    assert used == [5, 3]
+
+
+def test_many_workers_move_weights_a_bounded_way():
+    before = nn.init_state(2, (3, 3, 3))
+    mean = {k: v + 1 for k, v in before.items()}
+    moved = {n: nn.combine(before, mean, n)["W1"] - before["W1"] for n in (1, 4, 100)}
+    assert [round(float(moved[n].max()), 5) for n in (1, 4, 100)] == [1, 2, 2]
+
+
 def test_classifier_quality_law(spark, sf0001):
     out = {r.split: r for r in modeling.train_severity_classifier(spark, sf0001).collect()}
     assert out["test"].roc_auc >= 0.85
