@@ -105,3 +105,15 @@ def test_upsert_rewrites_only_touched_partitions(spark, odd_dir):
     before = sorted(os.listdir(f"{path}/record_bucket={other}"))
     upsert_latest(spark, raw.where(record_bucket() == F.lit(first)), path)
     assert sorted(os.listdir(f"{path}/record_bucket={other}")) == before
+
+
+def test_merge_writes_few_files(spark, tmp_path):
+    from sevcast.operators.incidents import upsert_latest
+    records = spark.range(5000).selectExpr("id as record_no", "timestamp'2024-01-01' as exported_at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert upsert_latest(spark, records, str(tmp_path / "curated")).count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # One per bucket, not one per bucket and task.
+    assert len(list(tmp_path.glob("curated/*/*.parquet"))) == 64
