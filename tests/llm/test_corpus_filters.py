@@ -65,6 +65,11 @@ def test_five_trusted_documents_are_enough(spark):
     assert kept == {i for i in range(100) if i % 4}
 
 
+def test_every_good_label_is_trusted(spark):
+    labels = spark.range(50_000).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    assert quality.trusted_ids(labels.union(labels)).count() == 50_000
+
+
 def test_labelled_text_decides_quality(spark):
     rng = random.Random(2)
     good = [(i, made_up_text(rng, 150), 1) for i in range(60)]
