@@ -6,6 +6,8 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ import pytest
 from sevcast.llm import decontamination, near_duplicates, quality
 from sevcast.llm.components import connected_components
 from sevcast.llm.golay import nearby_codewords
+from sevcast.session import shared_root
 
 BLANK = r"[^\x20\x09-\x0D]+"
 DOCS = "doc_id bigint, text string"
@@ -70,6 +73,17 @@ def test_every_good_label_is_trusted(spark):
     assert quality.trusted_ids(labels.union(labels)).count() == 50_000
 
 
+def test_labelled_texts_are_not_copied(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"{rng.getrandbits(200):x}" for _ in range(2_000)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(4).localCheckpoint()
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(40)], LABELS)
+    written = lambda: sum(f.stat().st_size for f in Path(urlparse(shared_root(spark)).path).rglob("*") if f.is_file())
+    before = written()
+    assert quality.judge_quality(docs, labels).count() == 40
+    assert written() - before < sum(map(len, texts)) / 4
+
+
 def test_labelled_text_decides_quality(spark):
     rng = random.Random(2)
     good = [(i, made_up_text(rng, 150), 1) for i in range(60)]
