@@ -261,3 +261,16 @@ def test_categories_are_ranked_by_many_tasks(spark):
     for column in ("crime_type", "area_name", "victim_sex"):
         own = sorted((r for r in got if r.column_name == column), key=lambda r: (-r.rows, r.category))
         assert [r.category_index for r in own] == list(range(len(own)))
+
+
+def test_training_steps_reuse_their_memory():
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(40, 6)).astype(np.float32), np.arange(40) % 2.0
+    state, fresh, scratch = nn.init_state(6, (8, 8, 4)), nn.init_state(6, (8, 8, 4)), nn.Scratch()
+    places = []
+    for size in (40, 40, 30):
+        reused, _ = nn._step(state, x[:size], y[:size], np.ones(size), 1e-3, np.random.default_rng(1), scratch=scratch)
+        assert reused == nn._step(fresh, x[:size], y[:size], np.ones(size), 1e-3, np.random.default_rng(1))[0]
+        places.append({name: kept.ctypes.data for name, kept in scratch._kept.items()})
+    assert places[0] == places[1] == places[2]
+    assert all(np.array_equal(state[k], fresh[k]) for k in state)
