@@ -274,3 +274,12 @@ def test_training_steps_reuse_their_memory():
         places.append({name: kept.ctypes.data for name, kept in scratch._kept.items()})
     assert places[0] == places[1] == places[2]
     assert all(np.array_equal(state[k], fresh[k]) for k in state)
+
+
+def test_no_epoch_is_trained_beyond_the_stop(spark, monkeypatch):
+    trained, combine = [], nn.combine
+    monkeypatch.setattr(nn, "combine", lambda before, mean, workers: trained.append(1) or combine(before, mean, workers))
+    # With one label only there is no AUC to gain.
+    rows = spark.range(200).selectExpr("array(id / 200D) as numbers", "array(-1) as slots", "1 as label", "1D as weight", "id as _key")
+    result = train_network(spark, rows, rows, 1, TrainParams(hidden=(4, 4, 4), batch_size=50, workers=2, patience=2))
+    assert result.stop_epoch == len(result.history) == len(trained) == 2
