@@ -13,6 +13,7 @@ from sevcast.operators.features import FeatureEncoder, category_counts, category
 from sevcast.operators.mlp_training import TrainParams, train_network
 from sevcast.operators.sampling import largest_remainder_quotas, stratified_split, holdout_size
 from sevcast.plans import modeling
+from sevcast.sources.tables import read_table
 from tests.conftest import assert_same_as_sql, duckdb_rows
 
 FIXTURE = [("vehicle", "Central", "M", 30), ("vehicle", "Harbor", "F", 20),
@@ -276,6 +277,15 @@ def test_training_steps_reuse_their_memory():
     assert all(np.array_equal(state[k], fresh[k]) for k in state)
 
 
+def test_training_rows_are_split_and_encoded_once(spark, sf0001):
+    rows = modeling.labelled_rows(read_table(spark, sf0001, "incident_records")).checkpoint()
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda v: read.add(1) or v, "double").asNondeterministic()
+    modeling.fit_model(spark, rows.withColumn("lat", seen("lat")), TrainParams(max_epochs=1, hidden=(4, 4, 4)))
+    # Once for the ranges, and once each for the buckets of the split that are whole and those that are not.
+    assert read.value <= 3 * rows.count()
+
+
 def test_no_epoch_is_trained_beyond_the_stop(spark, monkeypatch):
     trained, combine = [], nn.combine
     monkeypatch.setattr(nn, "combine", lambda before, mean, workers: trained.append(1) or combine(before, mean, workers))
